@@ -21,25 +21,44 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_PAYLOAD_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(
+_SIZE_CHECKS: dict[tuple[str, int, int, str | None], bool] = {}
+
+
+def fits_broadcast(
     df: DataFrame,
     max_rows: int = BROADCAST_MAX_ROWS,
     payload_col: str | None = None,
     max_payload_bytes: int = BROADCAST_MAX_PAYLOAD_BYTES,
-) -> DataFrame:
-    """``broadcast(df)`` when it is within the bounds, else ``df`` unchanged (shuffle join).
+) -> bool:
+    """Whether ``df`` is within the broadcast bounds.
 
     The check reads at most ``max_rows + 1`` rows, so it stays bounded even
     when the table turns out to be large.  With ``payload_col`` (for example
     WKB outlines of thousands of bytes each) the summed byte length of that
-    column must also stay under ``max_payload_bytes``.
+    column must also stay under ``max_payload_bytes``.  The answer is kept per
+    query plan for the session: it only steers the join strategy, never the
+    result, so a stale answer cannot change any output.
     """
-    head = df.limit(max_rows + 1)
-    if payload_col is None:
-        return F.broadcast(df) if head.count() <= max_rows else df
-    row = head.agg(F.count(F.lit(1)), F.sum(F.octet_length(payload_col))).first()
-    fits = row[0] <= max_rows and (row[1] or 0) <= max_payload_bytes
-    return F.broadcast(df) if fits else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, payload_col)
+    if key not in _SIZE_CHECKS:
+        head = df.limit(max_rows + 1)
+        if payload_col is None:
+            fits = head.count() <= max_rows
+        else:
+            row = head.agg(F.count(F.lit(1)), F.sum(F.octet_length(payload_col))).first()
+            fits = row[0] <= max_rows and (row[1] or 0) <= max_payload_bytes
+        _SIZE_CHECKS[key] = fits
+    return _SIZE_CHECKS[key]
+
+
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    payload_col: str | None = None,
+    max_payload_bytes: int = BROADCAST_MAX_PAYLOAD_BYTES,
+) -> DataFrame:
+    """``broadcast(df)`` when it is within the bounds (see ``fits_broadcast``), else ``df`` (shuffle join)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows, payload_col, max_payload_bytes) else df
 
 
 def _on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool):

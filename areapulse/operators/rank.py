@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areapulse.operators.joins import broadcast_if_small
+from areapulse.operators.joins import broadcast_if_small, fits_broadcast
 
 OrderSpec = Sequence[tuple[str, bool]]
 
@@ -67,18 +67,28 @@ def _default_ranges(df: DataFrame) -> int:
     return max(1, min(n, 1024))
 
 
+#: Up to this many distinct (partition, value) pairs the running count runs as one window task.
+SINGLE_RANGE_MAX = 100_000
+
+
 def percent_rank(
     df: DataFrame,
     value_col: str,
     partition_cols: Sequence[str] = (),
     out_col: str = "pct",
     ranges: int | None = None,
+    single_range_max: int = SINGLE_RANGE_MAX,
 ) -> DataFrame:
     """Add ``out_col`` = (rows of the partition with a smaller non-NULL value) / (non-NULL rows - 1).
 
     NULL (and NaN) values get NULL; a partition with a single non-NULL value
     gets NULL; equal values get equal ranks; NULL partition keys form a
     partition.  Every input row is kept.
+
+    Work is done on one row per distinct (partition, value).  When there are
+    at most ``single_range_max`` of them the running count is one small window;
+    above that the values are cut into ``ranges`` ranges at approximate
+    quantiles and the ranges are counted in parallel.
     """
     parts = list(partition_cols)
     dtype = df.schema[value_col].dataType
@@ -89,37 +99,43 @@ def percent_rank(
     counts = keyed.where(F.col("__v").isNotNull()).groupBy(*parts, "__v").agg(F.count(F.lit(1)).alias("__n"))
 
     k = ranges or _default_ranges(df)
-    splits: list = []
-    if k > 1:
+    small = single_range_max > 0 and fits_broadcast(counts, single_range_max)
+    if small or k <= 1:
+        below = Window.partitionBy(*parts).orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.select(
+            *parts, "__v",
+            F.coalesce(F.sum("__n").over(below), F.lit(0)).alias("__below"),
+            F.sum("__n").over(Window.partitionBy(*parts)).alias("__tot"),
+        )
+    else:
         fractions = [i / k for i in range(1, k)]
         row = counts.agg(F.percentile_approx("__v", fractions, 1000).alias("s")).first()
         splits = sorted(set(x for x in (row["s"] or []) if x is not None))
-    if splits:
         arr = F.array(*[F.lit(s).cast(dtype) for s in splits])
-        bucket = F.size(F.filter(arr, lambda s: s < F.col("__v")))
-    else:
-        bucket = F.lit(0)
-    counts = counts.withColumn("__b", bucket)
-
-    totals = counts.groupBy(*parts, "__b").agg(F.sum("__n").alias("__bn"))
-    below_ranges = Window.partitionBy(*parts).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*parts)
-    offsets = totals.select(
-        *parts, "__b",
-        F.coalesce(F.sum("__bn").over(below_ranges), F.lit(0)).alias("__off"),
-        F.sum("__bn").over(whole).alias("__tot"),
-    )
-    in_range = Window.partitionBy(*parts, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = _inner_null_safe(counts, broadcast_if_small(offsets), [*parts, "__b"])
+        counts = counts.withColumn("__b", F.size(F.filter(arr, lambda s: s < F.col("__v"))))
+        totals = counts.groupBy(*parts, "__b").agg(F.sum("__n").alias("__bn"))
+        below_ranges = Window.partitionBy(*parts).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            *parts, "__b",
+            F.coalesce(F.sum("__bn").over(below_ranges), F.lit(0)).alias("__off"),
+            F.sum("__bn").over(Window.partitionBy(*parts)).alias("__tot"),
+        )
+        # Without partition columns the offsets table has at most `k` rows.
+        offsets = F.broadcast(offsets) if not parts else broadcast_if_small(offsets)
+        in_range = Window.partitionBy(*parts, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = _inner_null_safe(counts, offsets, [*parts, "__b"]).select(
+            *parts, "__v",
+            (F.col("__off") + F.coalesce(F.sum("__n").over(in_range), F.lit(0))).alias("__below"),
+            "__tot",
+        )
     ranked = ranked.select(
-        *parts, "__v",
-        F.when(
-            F.col("__tot") > 1,
-            (F.col("__off") + F.coalesce(F.sum("__n").over(in_range), F.lit(0))).cast("double")
-            / (F.col("__tot") - 1).cast("double"),
-        ).alias("__pct"),
+        *[F.col(p).alias(f"__p{i}") for i, p in enumerate(parts)], "__v",
+        F.when(F.col("__tot") > 1, F.col("__below").cast("double") / (F.col("__tot") - 1).cast("double")).alias("__pct"),
     )
-    ranked = broadcast_if_small(ranked.withColumnsRenamed({p: f"__p{i}" for i, p in enumerate(parts)}))
+    if small:
+        ranked = F.broadcast(ranked)
+    else:
+        ranked = broadcast_if_small(ranked)
     cond = [keyed["__v"] == ranked["__v"]] + [keyed[p].eqNullSafe(ranked[f"__p{i}"]) for i, p in enumerate(parts)]
     joined = keyed.join(ranked, cond, "left")
     return joined.select(*[keyed[c] for c in df.columns], ranked["__pct"].alias(out_col))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import percent_of, ratio, strict_sum
 from areapulse.operators.dedup import latest_issue
-from areapulse.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small, left_join
+from areapulse.operators.joins import broadcast_if_small, left_join
 from areapulse.operators.rank import percent_rank, top_k, top_n_per_group
 from areapulse.plans.study import Study
 from areapulse.sources.keyed import KeyedTable
@@ -30,8 +30,7 @@ DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
 def _labels(crosswalk: DataFrame) -> DataFrame:
-    rows = crosswalk.limit(BROADCAST_MAX_ROWS + 1).count()
-    return F.broadcast(crosswalk) if rows <= BROADCAST_MAX_ROWS else crosswalk
+    return broadcast_if_small(crosswalk)
 
 
 def annotate_flows(flows: DataFrame, crosswalk: DataFrame) -> DataFrame:
