@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import to_number
 from areapulse.functions.text import area_id13, cut_chars, pad_right, remove_first, replace_whole
-from areapulse.operators.joins import left_join
+from areapulse.operators.joins import broadcast_if_small, left_join
 from areapulse.plans.study import Study
 from areapulse.sources.schemas import STATE_PLANE_CRS_WKT
 
@@ -54,7 +54,7 @@ def survey_id13(muni_id) -> F.Column:
 def build_household(tenure: DataFrame, income: DataFrame, dimension: DataFrame) -> DataFrame:
     hh = left_join(tenure, income, ["muni_id", "muni_name"], null_safe=True)
     hh = hh.withColumn("muni_id", survey_id13(F.col("muni_id"))).drop("muni_name")
-    hh = left_join(hh, dimension.select("muni_id", "muni_name"), ["muni_id"], broadcast_right=True)
+    hh = left_join(hh, dimension.select("muni_id", "muni_name"), ["muni_id"])
     return hh.select(
         "muni_name",
         F.col("tot_hu").cast("double").alias("hu_tot"),
@@ -73,7 +73,7 @@ def build_boundary_dimension(boundary: DataFrame, dimension: DataFrame) -> DataF
     for old, new in OUTLINE_NAME_FIXES.items():
         name = replace_whole(name, old, new)
     outlines = boundary.select(name.alias("muni_name"), "geometry")
-    joined = left_join(outlines, dimension, ["muni_name"], broadcast_right=True)
+    joined = left_join(outlines, dimension, ["muni_name"])
     return joined.select(
         "muni_name", "muni_id", "popest_2010", "popest_2019",
         F.col("geometry").alias("geometry", metadata=GEOMETRY_METADATA),
@@ -85,7 +85,7 @@ def build_block_crosswalk(xwalk: DataFrame, dimension: DataFrame) -> DataFrame:
         F.col("tabblk2010").alias("censusblk_id"),
         pad_right(cut_chars(F.col("ctycsub"), 3, 5), 13).alias("muni_id"),
     )
-    return left_join(blocks, dimension.select("muni_id", "muni_name"), ["muni_id"], broadcast_right=True)
+    return left_join(blocks, dimension.select("muni_id", "muni_name"), ["muni_id"])
 
 
 # --- queries ---------------------------------------------------------------------------
@@ -130,7 +130,7 @@ def area_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     counted = names.groupBy("source", "name").agg(F.count(F.lit(1)).alias("rows"))
     dim_names = study.area_dimension().select(F.col("muni_name").alias("dim_name")).where(F.col("dim_name").isNotNull())
-    unmatched = counted.join(F.broadcast(dim_names.distinct()), counted["name"] == F.col("dim_name"), "left_anti")
+    unmatched = counted.join(broadcast_if_small(dim_names.distinct()), counted["name"] == F.col("dim_name"), "left_anti")
     folded = (
         dim_names.distinct()
         .groupBy(F.lower(F.trim("dim_name")).alias("fold"))
@@ -138,7 +138,7 @@ def area_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("n") == 1)
         .drop("n")
     )
-    out = unmatched.join(F.broadcast(folded), F.lower(F.trim(unmatched["name"])) == folded["fold"], "left")
+    out = unmatched.join(broadcast_if_small(folded), F.lower(F.trim(unmatched["name"])) == folded["fold"], "left")
     return out.select("source", "name", "rows", "near_match")
 
 

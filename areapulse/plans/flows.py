@@ -1,7 +1,7 @@
 """Block-level jobs: residence counts and home-to-work flows summed to areas.
 
 Blocks are labelled with their area through the cleaned crosswalk, which is
-broadcast (after a size check) so the flow table, the largest input, is never
+broadcast (after the workspace's size check) so the flow table, the largest input, is never
 shuffled for the labelling: both roles (work block, home block) are two
 broadcast hash joins inside one scan.  Sums then run as partial aggregations in
 every task, so the one downtown work block that receives a large share of all
@@ -29,13 +29,9 @@ TOP_PAIRS = 100
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
-def _labels(crosswalk: DataFrame) -> DataFrame:
-    return broadcast_if_small(crosswalk)
-
-
 def annotate_flows(flows: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every flow row with the area id and name of its work block and of its home block."""
-    labels = _labels(crosswalk)
+    labels = crosswalk
     work = labels.select(F.col("censusblk_id").alias("__wb"), F.col("muni_id").alias("w_muni_id"),
                          F.col("muni_name").alias("w_muni_name"))
     home = labels.select(F.col("censusblk_id").alias("__hb"), F.col("muni_id").alias("h_muni_id"),
@@ -47,7 +43,7 @@ def annotate_flows(flows: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def annotate_residence(residence: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every residence row with the area id and name of its home block."""
-    labels = _labels(crosswalk).select(F.col("censusblk_id").alias("__hb"), "muni_id", "muni_name")
+    labels = crosswalk.select(F.col("censusblk_id").alias("__hb"), "muni_id", "muni_name")
     out = residence.join(labels, residence["h_geocode"] == labels["__hb"], "left")
     return out.select("h_geocode", "muni_id", "muni_name", "createdate", *RESIDENCE_COUNTS)
 
@@ -76,12 +72,13 @@ def summarize_residence(annotated: DataFrame) -> DataFrame:
 
 
 def attach_work_outline(summary: DataFrame, boundary: DataFrame) -> DataFrame:
-    """Left-join the work area's population and outline on (id, name), NULL matching NULL."""
-    outlines = broadcast_if_small(
-        boundary.select(F.col("muni_id").alias("w_muni_id"), F.col("muni_name").alias("w_muni_name"),
-                        "popest_2010", "popest_2019", "geometry"),
-        payload_col="geometry",
-    )
+    """Left-join the work area's population and outline on (id, name), NULL matching NULL.
+
+    The outline table comes from the workspace, broadcast when its rows and
+    outline bytes passed the size check; otherwise this is a shuffle join.
+    """
+    outlines = boundary.select(F.col("muni_id").alias("w_muni_id"), F.col("muni_name").alias("w_muni_name"),
+                               "popest_2010", "popest_2019", "geometry")
     return left_join(summary, outlines, ["w_muni_id", "w_muni_name"], null_safe=True)
 
 

@@ -60,7 +60,7 @@ def build_series_clean(series: DataFrame, dimension: DataFrame, state: str = STU
         F.regexp_replace(short_id, "(?:03|04|05|06)$", "").alias("muni_id"),
         year_month.alias("year_month"),
     )
-    return left_join(cleaned, dimension, ["muni_id"], broadcast_right=True)
+    return left_join(cleaned, dimension, ["muni_id"])
 
 
 def measure_means(clean: DataFrame, period_col: str) -> DataFrame:

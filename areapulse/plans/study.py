@@ -3,7 +3,9 @@
 Tables several jobs start from are written once per workspace and read back:
 the area dimension, the cleaned series, the cleaned block crosswalk, the
 outline table, the area-pair flow summary, the cleaned travel table and the
-demographic table.  Each accessor below builds its table on first use.
+demographic table.  Each accessor below builds its table on first use and
+returns it broadcast-hinted when it passed the size check, so the jobs can
+join these tables as small sides without checking them again.
 """
 
 from __future__ import annotations
@@ -47,7 +49,9 @@ class Study:
         from areapulse.plans.areas import build_boundary_dimension
 
         return self.workspace.table(
-            "boundary_dimension", lambda: build_boundary_dimension(self.read("area_boundary"), self.area_dimension())
+            "boundary_dimension",
+            lambda: build_boundary_dimension(self.read("area_boundary"), self.area_dimension()),
+            payload_col="geometry",
         )
 
     def series_clean(self) -> DataFrame:
@@ -73,4 +77,4 @@ class Study:
     def demographic_table(self) -> DataFrame:
         from areapulse.plans.index import build_demographic_table
 
-        return self.workspace.table("demographic_table", lambda: build_demographic_table(self))
+        return self.workspace.table("demographic_table", lambda: build_demographic_table(self), payload_col="geometry")

@@ -74,14 +74,28 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
-        """Return table ``name``, building and writing it first if it is not complete."""
+    def table(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        partition_by: list[str] | None = None,
+        payload_col: str | None = None,
+    ) -> DataFrame:
+        """Return table ``name``, building and writing it first if it is not complete.
+
+        The table comes back with a broadcast hint when it passed the size
+        check of ``broadcast_if_small`` (rows, and bytes of ``payload_col``),
+        so every join that uses it as the small side decides the same way
+        without counting it again.
+        """
+        from areapulse.operators.joins import broadcast_if_small
+
         if not self.has(name):
             writer = build().write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(name))
-        return self.read(name)
+        return broadcast_if_small(self.read(name), payload_col=payload_col)
 
     def text_table(self, name: str, build: Callable[[], DataFrame], sep: str = ",") -> str:
         """Write ``name`` once as delimited text with a header; return its folder."""
