@@ -83,25 +83,29 @@ def monthly_long(clean: DataFrame, start: dt.date = MONTHLY_START) -> DataFrame:
     return measure_means(clean.where(F.col("year_month") >= F.lit(start)), "year_month")
 
 
-def annual_wide(long: DataFrame) -> DataFrame:
-    """One row per area: ``{measure}_{year}`` for every measure and present year, plus the rate change.
+def wide_by_period(long: DataFrame, period_col: str) -> DataFrame:
+    """One row per area with a ``{measure}_{period}`` column for every measure and present period.
 
-    The year list is the distinct years of the (area x year) table, a handful
-    of values, fetched once so the wide columns are fixed before the single
-    conditional aggregation runs.
+    Measures come first-to-last in code order, periods ascending.  The period
+    list is the distinct periods of the (area x period) table, a bounded
+    handful of values, fetched once so the wide columns are fixed before the
+    single conditional aggregation runs (no separate pivot pass).
     """
-    years = sorted(r[0] for r in long.select("year").distinct().collect() if r[0] is not None)
-    cols = []
-    for name in MEASURES.values():
-        for y in years:
-            cols.append(F.max(F.when(F.col("year") == y, F.col(name))).alias(f"{name}_{y}"))
+    periods = sorted(r[0] for r in long.select(period_col).distinct().collect() if r[0] is not None)
     keys = ["muni_name", "muni_id", "popest_2010", "popest_2019"]
-    if not cols:
-        wide = long.select(*keys).distinct()
-    else:
-        wide = long.groupBy(*keys).agg(*cols)
-    r2019 = F.col("ue_rate_2019") if 2019 in years else F.lit(None).cast("double")
-    r2020 = F.col("ue_rate_2020") if 2020 in years else F.lit(None).cast("double")
+    cols = [
+        F.max(F.when(F.col(period_col) == F.lit(p), F.col(name))).alias(f"{name}_{p}")
+        for name in MEASURES.values() for p in periods
+    ]
+    return long.groupBy(*keys).agg(*cols) if cols else long.select(*keys).distinct()
+
+
+def annual_wide(long: DataFrame) -> DataFrame:
+    """Annual measures per area as one wide row plus ue_rateofchange = rate 2020 / rate 2019 - 1."""
+    wide = wide_by_period(long, "year")
+    names = set(wide.columns)
+    r2019 = F.col("ue_rate_2019") if "ue_rate_2019" in names else F.lit(None).cast("double")
+    r2020 = F.col("ue_rate_2020") if "ue_rate_2020" in names else F.lit(None).cast("double")
     return wide.withColumn("ue_rateofchange", ratio(r2020, r2019) - F.lit(1.0))
 
 
@@ -231,6 +235,11 @@ def series_annual_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return annual_wide(annual_long(Study(spark, source_dir).series_clean()))
 
 
+def series_monthly_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly measures from January 2020 as one wide row per area (columns such as ue_rate_2020-04-01)."""
+    return wide_by_period(monthly_long(Study(spark, source_dir).series_clean()), "year_month")
+
+
 def series_monthly_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly strict means of the four labour measures per area from January 2020."""
     return monthly_long(Study(spark, source_dir).series_clean())

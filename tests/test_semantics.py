@@ -262,3 +262,30 @@ def test_stack_keeps_duplicates_and_fills_missing(spark):
     b = spark.createDataFrame([("x", 2.0)], "n string, b double")
     out = a.unionByName(a).unionByName(b, allowMissingColumns=True)
     assert out.count() == 3 and out.where("b IS NULL").count() == 2
+
+
+@pytest.mark.parametrize("query, long_query, period", [
+    ("series_annual_wide", "series_annual_long", "year"),
+    ("series_monthly_wide", "series_monthly_long", "year_month"),
+])
+def test_wide_tables_round_trip_to_long(spark, sf001, query, long_query, period):
+    from areapulse.plans import series as jobs
+    from areapulse.plans.series import MEASURES
+
+    wide = getattr(jobs, query)(spark, sf001)
+    long = getattr(jobs, long_query)(spark, sf001)
+    keys = ["muni_name", "muni_id", "popest_2010", "popest_2019"]
+    periods = sorted({r[0] for r in long.select(period).collect()})
+    cells = {}
+    for r in wide.collect():
+        for p in periods:
+            values = tuple(r[f"{m}_{p}"] for m in MEASURES.values())
+            if any(v is not None for v in values):
+                cells[tuple(r[k] for k in keys) + (p,)] = values
+    expected = {}
+    for r in long.collect():
+        values = tuple(r[m] for m in MEASURES.values())
+        if any(v is not None for v in values):
+            expected[tuple(r[k] for k in keys) + (r[period],)] = values
+    assert cells == expected
+    assert wide.count() == long.select(*keys).distinct().count()
