@@ -14,7 +14,10 @@ the next run overwrites, never a half-written table that is taken as done.
 from __future__ import annotations
 
 import hashlib
+import os
+import threading
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +43,28 @@ def _digest(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Digest of the library's source files: outputs of other code versions are never resumed."""
+    root = os.path.dirname(os.path.abspath(areapulse.__file__))
+    h = hashlib.sha1(areapulse.__version__.encode())
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as f:
+                    h.update(name.encode() + f.read())
+    return h.hexdigest()[:16]
+
+
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,7 +88,7 @@ class Workspace:
     @classmethod
     def for_run(cls, spark: SparkSession, key: str) -> "Workspace":
         """Workspace that outlives the application, so a stopped run can resume."""
-        return cls(spark, f"{checkpoint_root(spark)}/areapulse/runs/{_digest(key + '|' + areapulse.__version__)}")
+        return cls(spark, f"{checkpoint_root(spark)}/areapulse/runs/{_digest(key + '|' + code_fingerprint())}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -90,16 +115,18 @@ class Workspace:
         """
         from areapulse.operators.joins import broadcast_if_small
 
-        if not self.has(name):
-            writer = build().write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name))
+        with _lock(self.path(name)):
+            if not self.has(name):
+                writer = build().write.mode("overwrite")
+                if partition_by:
+                    writer = writer.partitionBy(*partition_by)
+                writer.parquet(self.path(name))
         return broadcast_if_small(self.read(name), payload_col=payload_col)
 
     def text_table(self, name: str, build: Callable[[], DataFrame], sep: str = ",") -> str:
         """Write ``name`` once as delimited text with a header; return its folder."""
-        if not self.has(name):
-            (build().write.mode("overwrite").option("header", True).option("sep", sep)
-             .csv(self.path(name)))
+        with _lock(self.path(name)):
+            if not self.has(name):
+                (build().write.mode("overwrite").option("header", True).option("sep", sep)
+                 .csv(self.path(name)))
         return self.path(name)

@@ -192,3 +192,40 @@ def test_text_export_has_header_and_wkt(spark, sf001):
     folder = study.workspace.path("demographic_table_text")
     back = spark.read.option("header", True).csv(folder)
     assert back.columns == df.columns and back.count() == df.count()
+
+
+def test_sources_landing_counts(spark, sf001):
+    import duckdb
+
+    from areapulse.plans import runs
+    from areapulse.sources.schemas import SOURCES
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = {r.source: (r.rows_read, r.rows_landed) for r in runs.sources_landing(spark, sf001, out).collect()}
+    assert set(report) == set(SOURCES)
+    con = duckdb.connect()
+    for name in SOURCES:
+        n = con.execute(f"SELECT count(*) FROM read_parquet('{os.path.join(sf001, name + '.parquet')}')").fetchall()[0][0]
+        quarantined = series.series_quarantine(spark, sf001).count() if name == "area_series" else 0
+        assert report[name] == (n, n - quarantined), name
+    landed = spark.read.parquet(os.path.join(out, "landed_subcounty_population"))
+    assert landed.where("COUSUB = '08130'").count() > 0
+    shutil.rmtree(out)
+
+
+def test_travel_requests_cover_top_destinations(spark, sf001):
+    from areapulse.plans import travel
+
+    requests = travel.travel_time_lookup(spark, sf001).collect()
+    pairs = {(r.origin, r.destination) for r in requests}
+    assert len(pairs) == len(requests)
+    top = flows.top5_destinations_all_areas(spark, sf001).collect()
+    expected = {
+        (r.h_muni_name.replace(" ", "+") + "+MA", r.w_muni_name.replace(" ", "+") + "+MA")
+        for r in top
+        if r.h_muni_name is not None and r.w_muni_name is not None and r.h_muni_name != r.w_muni_name
+    }
+    # Requests are taken from the top five among named destinations, so they include every named
+    # top-five destination of the unrestricted list.
+    assert expected <= pairs
+    assert all(r.odpair == f"{r.origin}+{r.destination}" for r in requests)
