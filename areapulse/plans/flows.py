@@ -173,45 +173,63 @@ def flow_area_summary_current(spark: SparkSession, source_dir: str) -> DataFrame
     return summarize_flows(annotate_flows(_flows_latest(study), study.crosswalk()))
 
 
-def unmatched_blocks_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows and jobs on blocks without a known area, per source and role, with their share of all jobs.
+def block_label_counts(crosswalk: DataFrame) -> DataFrame:
+    """Per block: how many labelled rows it yields (``__n``) and how many of them carry no area name (``__nn``)."""
+    return crosswalk.groupBy("censusblk_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.count(F.when(F.col("muni_name").isNull(), 1)).alias("__nn")
+    )
+
 
-    Labelled rows and raw rows are stacked and reduced in one aggregation per
-    source, so the totals need no join.
+def unmatched_counts(raw_flows: DataFrame, raw_residence: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Rows and jobs of the labelled flows/residence rows that carry no area name, per source and role.
+
+    Counted in one scan of each source: every raw row stands for (labelled rows
+    of its home block) x (labelled rows of its work block) labelled rows, and
+    a block missing from the crosswalk yields one unnamed row, so the labelled
+    counts follow from per-block label counts without labelling every row.
     """
-    study = Study(spark, source_dir)
-    xwalk = study.crosswalk()
-    raw_flows = study.read("block_flows")
-    labelled = annotate_flows(raw_flows, xwalk).select(
-        F.lit(True).alias("__a"), F.col("h_muni_name").isNull().alias("__h"),
-        F.col("w_muni_name").isNull().alias("__w"), "S000")
-    stacked = labelled.unionByName(raw_flows.select(F.lit(False).alias("__a"), F.lit(False).alias("__h"),
-                                                    F.lit(False).alias("__w"), "S000"))
-
-    def role(flag: str):
-        hit = F.col("__a") & F.col(flag)
-        return (F.count(F.when(hit, 1)), F.coalesce(F.sum(F.when(hit, F.col("S000"))), F.lit(0)))
-
-    hr, hj = role("__h")
-    wr, wj = role("__w")
-    tot = F.sum(F.when(~F.col("__a"), F.col("S000")))
-    f = stacked.agg(hr.alias("hr"), hj.alias("hj"), wr.alias("wr"), wj.alias("wj"), tot.alias("tot"))
-    flows_rows = f.select(F.inline(F.array(
-        F.struct(F.lit("flows_home").alias("source"), F.col("hr").alias("rows"), F.col("hj").alias("jobs"),
-                 ratio("hj", "tot").alias("share")),
-        F.struct(F.lit("flows_work").alias("source"), F.col("wr").alias("rows"), F.col("wj").alias("jobs"),
-                 ratio("wj", "tot").alias("share")),
+    per_block = broadcast_if_small(block_label_counts(crosswalk))
+    w = per_block.select(F.col("censusblk_id").alias("__wb"), F.col("__n").alias("__wn"), F.col("__nn").alias("__wnn"))
+    h = per_block.select(F.col("censusblk_id").alias("__hb"), F.col("__n").alias("__hn"), F.col("__nn").alias("__hnn"))
+    raw = raw_flows.select("w_geocode", "h_geocode", "S000")
+    f = raw.join(w, raw["w_geocode"] == w["__wb"], "left").join(h, F.col("h_geocode") == h["__hb"], "left")
+    w_rows = F.coalesce(F.col("__wn"), F.lit(1))
+    h_rows = F.coalesce(F.col("__hn"), F.lit(1))
+    w_unnamed = F.when(F.col("__wn").isNull(), F.lit(1)).otherwise(F.col("__wnn"))
+    h_unnamed = F.when(F.col("__hn").isNull(), F.lit(1)).otherwise(F.col("__hnn"))
+    home = w_rows * h_unnamed
+    work = h_rows * w_unnamed
+    totals = f.agg(
+        F.sum(home).cast("bigint").alias("hr"), F.sum(home * F.col("S000")).cast("bigint").alias("hj"),
+        F.sum(work).cast("bigint").alias("wr"), F.sum(work * F.col("S000")).cast("bigint").alias("wj"),
+        F.sum("S000").alias("tot"),
+    )
+    flows_rows = totals.select(F.inline(F.array(
+        F.struct(F.lit("flows_home").alias("source"), F.coalesce("hr", F.lit(0)).alias("rows"),
+                 F.coalesce("hj", F.lit(0)).alias("jobs"), ratio("hj", "tot").alias("share")),
+        F.struct(F.lit("flows_work").alias("source"), F.coalesce("wr", F.lit(0)).alias("rows"),
+                 F.coalesce("wj", F.lit(0)).alias("jobs"), ratio("wj", "tot").alias("share")),
     )))
-    raw_res = study.read("block_residence")
-    res = annotate_residence(raw_res, xwalk).select(F.lit(True).alias("__a"), F.col("muni_name").isNull().alias("__h"),
-                                                    F.col("C000").alias("S000"))
-    res = res.unionByName(raw_res.select(F.lit(False).alias("__a"), F.lit(False).alias("__h"), F.col("C000").alias("S000")))
-    rr, rj = role("__h")
-    r = res.agg(rr.alias("rows"), rj.alias("jobs"), tot.alias("tot"))
-    res_rows = r.select(F.lit("residence").alias("source"), "rows", "jobs", ratio("jobs", "tot").alias("share"))
+    per_home = per_block.select(F.col("censusblk_id").alias("__hb"), F.col("__n").alias("__hn"),
+                                F.col("__nn").alias("__hnn"))
+    res = raw_residence.select("h_geocode", "C000")
+    r = res.join(per_home, res["h_geocode"] == per_home["__hb"], "left")
+    unnamed = F.when(F.col("__hn").isNull(), F.lit(1)).otherwise(F.col("__hnn"))
+    rt = r.agg(
+        F.sum(unnamed).cast("bigint").alias("rows"), F.sum(unnamed * F.col("C000")).cast("bigint").alias("jobs"),
+        F.sum("C000").alias("tot"),
+    )
+    res_rows = rt.select(F.lit("residence").alias("source"), F.coalesce("rows", F.lit(0)).alias("rows"),
+                         F.coalesce("jobs", F.lit(0)).alias("jobs"), ratio("jobs", "tot").alias("share"))
     return flows_rows.unionByName(res_rows)
 
 
+def unmatched_blocks_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and jobs on blocks without a known area, per source and role, with their share of all jobs."""
+    study = Study(spark, source_dir)
+    return unmatched_counts(study.read("block_flows"), study.read("block_residence"), study.crosswalk())
+
+
 def block_jobs_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate deciles of resident jobs per home block, statewide and per area (rank error <= 0.1%)."""
     study = Study(spark, source_dir)

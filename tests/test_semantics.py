@@ -289,3 +289,29 @@ def test_wide_tables_round_trip_to_long(spark, sf001, query, long_query, period)
             expected[tuple(r[k] for k in keys) + (r[period],)] = values
     assert cells == expected
     assert wide.count() == long.select(*keys).distinct().count()
+
+
+def test_unmatched_counts_follow_label_multiplicity(spark):
+    from areapulse.plans.flows import annotate_flows, annotate_residence, unmatched_counts
+    from areapulse.sources.schemas import BLOCK_FLOWS, BLOCK_RESIDENCE, FLOW_COUNTS, RESIDENCE_COUNTS
+
+    # Block b2 is listed twice (once without a name); b9 is missing from the crosswalk.
+    xwalk = spark.createDataFrame(
+        [("b1", "A1", "Alpha"), ("b2", "B2", "Beta"), ("b2", "B2", None), ("b3", None, None)],
+        "censusblk_id string, muni_id string, muni_name string",
+    )
+    flow_rows = [("b1", "b2", 5), ("b2", "b2", 7), ("b9", "b1", 11), ("b3", "b9", 13), ("b1", "b1", 2)]
+    flows = spark.createDataFrame(
+        [(w, h, s) + (1,) * (len(FLOW_COUNTS) - 1) + ("20190101",) for w, h, s in flow_rows], BLOCK_FLOWS)
+    res = spark.createDataFrame(
+        [(h, c) + (1,) * (len(RESIDENCE_COUNTS) - 1) + ("20190101",) for h, c in [("b2", 4), ("b9", 6), ("b1", 1)]],
+        BLOCK_RESIDENCE,
+    )
+    got = {r.source: (r.rows, r.jobs, r.share) for r in unmatched_counts(flows, res, xwalk).collect()}
+    labelled = annotate_flows(flows, xwalk).collect()
+    total = sum(s for _, _, s in flow_rows)
+    for source, col in (("flows_home", "h_muni_name"), ("flows_work", "w_muni_name")):
+        hits = [r for r in labelled if r[col] is None]
+        assert got[source] == (len(hits), sum(r.S000 for r in hits), sum(r.S000 for r in hits) / total)
+    res_hits = [r for r in annotate_residence(res, xwalk).collect() if r.muni_name is None]
+    assert got["residence"] == (len(res_hits), sum(r.C000 for r in res_hits), sum(r.C000 for r in res_hits) / 11)
