@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import percent_of, ratio, strict_sum
 from areapulse.operators.dedup import latest_issue
-from areapulse.operators.joins import broadcast_if_small, left_join
+from areapulse.operators.joins import broadcast_if_small, fits_broadcast, left_join
 from areapulse.operators.rank import percent_rank, top_k, top_n_per_group
 from areapulse.plans.study import Study
 from areapulse.sources.keyed import KeyedTable
@@ -55,6 +55,45 @@ def summarize_flows(annotated: DataFrame, counts: list[str] | None = None) -> Da
     return sums.withColumn("lowinc_jobs", F.col("SE01") + F.col("SE02"))
 
 
+def presummed_pair_sums(flows: DataFrame, crosswalk: DataFrame, counts: list[str] | None = None) -> DataFrame:
+    """The same result as ``summarize_flows(annotate_flows(...))`` without broadcasting the crosswalk.
+
+    For a crosswalk too large to broadcast: flows are labelled with their
+    home area (a shuffle join on the home block) and pre-summed per
+    (home area, work block) before the work blocks are labelled, so the
+    downtown work block that receives a large share of all rows reaches the
+    second join as one row per home area.  Counts of rows and of non-NULL
+    values travel with the partial sums, so the sums stay strict.
+    """
+    counts = counts or FLOW_COUNTS
+    home = crosswalk.select(F.col("censusblk_id").alias("__hb"), F.col("muni_id").alias("h_muni_id"),
+                            F.col("muni_name").alias("h_muni_name"))
+    work = crosswalk.select(F.col("censusblk_id").alias("__wb"), F.col("muni_id").alias("w_muni_id"),
+                            F.col("muni_name").alias("w_muni_name"))
+    labelled = flows.join(home, flows["h_geocode"] == home["__hb"], "left")
+    partial = labelled.groupBy("h_muni_id", "h_muni_name", "w_geocode").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count(c).alias(f"__n_{c}") for c in counts],
+        *[F.sum(c).alias(f"__s_{c}") for c in counts],
+    )
+    both = partial.join(work, partial["w_geocode"] == work["__wb"], "left")
+    sums = both.groupBy(*FLOW_KEYS).agg(
+        F.sum("__rows").alias("__rows"),
+        *[F.sum(f"__n_{c}").alias(f"__n_{c}") for c in counts],
+        *[F.sum(f"__s_{c}").alias(f"__s_{c}") for c in counts],
+    )
+    out = sums.select(*FLOW_KEYS, *[F.when(F.col("__rows") == F.col(f"__n_{c}"), F.col(f"__s_{c}")).alias(c)
+                                    for c in counts])
+    return out.withColumn("lowinc_jobs", F.col("SE01") + F.col("SE02"))
+
+
+def area_pair_sums(flows: DataFrame, crosswalk: DataFrame, counts: list[str] | None = None) -> DataFrame:
+    """Strict flow sums per (home area, work area): broadcast labelling when the crosswalk is small, else pre-summed."""
+    if fits_broadcast(crosswalk):
+        return summarize_flows(annotate_flows(flows, broadcast_if_small(crosswalk)), counts)
+    return presummed_pair_sums(flows, crosswalk, counts)
+
+
 def summarize_residence(annotated: DataFrame) -> DataFrame:
     """Strict sums of the residence counts per area name and the derived job measures."""
     sums = annotated.groupBy("muni_name").agg(*[strict_sum(c).alias(c) for c in RESIDENCE_COUNTS])
@@ -170,7 +209,7 @@ def residence_area_summary_current(spark: SparkSession, source_dir: str) -> Data
 def flow_area_summary_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """Area-pair flow sums from the current issue of each block pair."""
     study = Study(spark, source_dir)
-    return summarize_flows(annotate_flows(_flows_latest(study), study.crosswalk()))
+    return area_pair_sums(_flows_latest(study), study.crosswalk())
 
 
 def block_label_counts(crosswalk: DataFrame) -> DataFrame:

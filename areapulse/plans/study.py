@@ -62,11 +62,10 @@ class Study:
         )
 
     def flow_area_summary(self) -> DataFrame:
-        from areapulse.plans.flows import annotate_flows, summarize_flows
+        from areapulse.plans.flows import area_pair_sums
 
         return self.workspace.table(
-            "flow_area_summary",
-            lambda: summarize_flows(annotate_flows(self.read("block_flows"), self.crosswalk())),
+            "flow_area_summary", lambda: area_pair_sums(self.read("block_flows"), self.crosswalk())
         )
 
     def travel_clean(self) -> DataFrame:

@@ -315,3 +315,19 @@ def test_unmatched_counts_follow_label_multiplicity(spark):
         assert got[source] == (len(hits), sum(r.S000 for r in hits), sum(r.S000 for r in hits) / total)
     res_hits = [r for r in annotate_residence(res, xwalk).collect() if r.muni_name is None]
     assert got["residence"] == (len(res_hits), sum(r.C000 for r in res_hits), sum(r.C000 for r in res_hits) / 11)
+
+
+def test_presummed_pair_sums_equal_direct_sums(spark, sf001):
+    from areapulse.plans.flows import annotate_flows, presummed_pair_sums, summarize_flows
+    from areapulse.plans.study import Study
+    from tests.compare import rows_of
+
+    study = Study(spark, sf001)
+    flows = study.read("block_flows")
+    # A crosswalk with one block listed twice, so both paths must multiply its rows alike.
+    xwalk = study.crosswalk()
+    xwalk = xwalk.unionByName(xwalk.limit(1))
+    direct = summarize_flows(annotate_flows(flows, xwalk))
+    pre = presummed_pair_sums(flows, xwalk)
+    cols = direct.columns
+    assert rows_of(cols, [r.asDict() for r in pre.collect()]) == rows_of(cols, [r.asDict() for r in direct.collect()])
