@@ -53,3 +53,11 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-row tables next to the scale folders")
     return path
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def table_dir(request) -> str:
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

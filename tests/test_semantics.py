@@ -268,7 +268,8 @@ def test_stack_keeps_duplicates_and_fills_missing(spark):
     ("series_annual_wide", "series_annual_long", "year"),
     ("series_monthly_wide", "series_monthly_long", "year_month"),
 ])
-def test_wide_tables_round_trip_to_long(spark, sf001, query, long_query, period):
+def test_wide_tables_round_trip_to_long(spark, table_dir, query, long_query, period):
+    sf001 = table_dir
     from areapulse.plans import series as jobs
     from areapulse.plans.series import MEASURES
 

@@ -156,7 +156,8 @@ def test_series_stream_matches_batch(spark, sf0001):
     shutil.rmtree(out)
 
 
-def test_approximate_quantiles_and_distinct_counts(spark, sf001):
+def test_approximate_quantiles_and_distinct_counts(spark, table_dir):
+    sf001 = table_dir
     from areapulse.plans.flows import annotate_residence, annotate_flows
     from areapulse.plans.study import Study
 
