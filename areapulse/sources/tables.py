@@ -31,7 +31,7 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         if name not in SOURCES:
             raise KeyError(f"unknown source {name!r}; known: {sorted(SOURCES)}")
-        return self.spark.read.schema(SOURCES[name]).parquet(self.path(name))
+        return read_source_file(self.spark, self.path(name), SOURCES[name])
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
@@ -45,6 +45,21 @@ class SourceTables:
         return "|".join(parts)
 
 
+TEXT_SUFFIXES = {".csv": ",", ".csv.gz": ",", ".tsv": "\t", ".tsv.gz": "\t", ".txt": "\t", ".txt.gz": "\t"}
+
+
+def read_source_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read one source with its declared schema: Parquet, or comma/tab text (optionally gzip) by suffix.
+
+    Tab files are the published labour-series layout, whose cells are padded
+    with blanks; their cells are trimmed on read.
+    """
+    for suffix, sep in TEXT_SUFFIXES.items():
+        if path.endswith(suffix):
+            return read_delimited(spark, path, schema, sep=sep, trim_cells=sep == "\t")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
