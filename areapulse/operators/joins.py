@@ -61,6 +61,16 @@ def broadcast_if_small(
     return F.broadcast(df) if fits_broadcast(df, max_rows, payload_col, max_payload_bytes) else df
 
 
+def broadcast_within(df: DataFrame, source: DataFrame, payload_col: str | None = None) -> DataFrame:
+    """Broadcast ``df`` when ``source`` passes the size check and ``df`` can be no larger than it.
+
+    For tables reduced from ``source`` by projection, filter, distinct or
+    grouping on ``source``'s rows: their row count (and payload) is bounded by
+    ``source``'s, so the check of ``source`` covers them without another count.
+    """
+    return F.broadcast(df) if fits_broadcast(source, payload_col=payload_col) else df
+
+
 def _on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool):
     conds = [
         left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]

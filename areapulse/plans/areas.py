@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import to_number
 from areapulse.functions.text import area_id13, cut_chars, pad_right, remove_first, replace_whole
-from areapulse.operators.joins import broadcast_if_small, left_join
+from areapulse.operators.joins import broadcast_within, left_join
 from areapulse.plans.study import Study
 from areapulse.sources.schemas import STATE_PLANE_CRS_WKT
 
@@ -129,8 +129,10 @@ def area_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         .unionByName(study.read("area_crowding").select(F.lit("crowding").alias("source"), F.col("muni_name").alias("name")))
     )
     counted = names.groupBy("source", "name").agg(F.count(F.lit(1)).alias("rows"))
-    dim_names = study.area_dimension().select(F.col("muni_name").alias("dim_name")).where(F.col("dim_name").isNotNull())
-    unmatched = counted.join(broadcast_if_small(dim_names.distinct()), counted["name"] == F.col("dim_name"), "left_anti")
+    dimension = study.area_dimension()
+    dim_names = dimension.select(F.col("muni_name").alias("dim_name")).where(F.col("dim_name").isNotNull())
+    unmatched = counted.join(broadcast_within(dim_names.distinct(), dimension), counted["name"] == F.col("dim_name"),
+                             "left_anti")
     folded = (
         dim_names.distinct()
         .groupBy(F.lower(F.trim("dim_name")).alias("fold"))
@@ -138,7 +140,7 @@ def area_name_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         .where(F.col("n") == 1)
         .drop("n")
     )
-    out = unmatched.join(broadcast_if_small(folded), F.lower(F.trim(unmatched["name"])) == folded["fold"], "left")
+    out = unmatched.join(broadcast_within(folded, dimension), F.lower(F.trim(unmatched["name"])) == folded["fold"], "left")
     return out.select("source", "name", "rows", "near_match")
 
 

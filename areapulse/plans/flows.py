@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import percent_of, ratio, strict_sum
 from areapulse.operators.dedup import latest_issue
-from areapulse.operators.joins import broadcast_if_small, fits_broadcast, left_join
+from areapulse.operators.joins import broadcast_within, fits_broadcast, left_join
 from areapulse.operators.rank import percent_rank, top_k, top_n_per_group
 from areapulse.plans.study import Study
 from areapulse.sources.keyed import KeyedTable
@@ -90,7 +90,7 @@ def presummed_pair_sums(flows: DataFrame, crosswalk: DataFrame, counts: list[str
 def area_pair_sums(flows: DataFrame, crosswalk: DataFrame, counts: list[str] | None = None) -> DataFrame:
     """Strict flow sums per (home area, work area): broadcast labelling when the crosswalk is small, else pre-summed."""
     if fits_broadcast(crosswalk):
-        return summarize_flows(annotate_flows(flows, broadcast_if_small(crosswalk)), counts)
+        return summarize_flows(annotate_flows(flows, F.broadcast(crosswalk)), counts)
     return presummed_pair_sums(flows, crosswalk, counts)
 
 
@@ -227,7 +227,7 @@ def unmatched_counts(raw_flows: DataFrame, raw_residence: DataFrame, crosswalk:
     a block missing from the crosswalk yields one unnamed row, so the labelled
     counts follow from per-block label counts without labelling every row.
     """
-    per_block = broadcast_if_small(block_label_counts(crosswalk))
+    per_block = broadcast_within(block_label_counts(crosswalk), crosswalk)
     w = per_block.select(F.col("censusblk_id").alias("__wb"), F.col("__n").alias("__wn"), F.col("__nn").alias("__wnn"))
     h = per_block.select(F.col("censusblk_id").alias("__hb"), F.col("__n").alias("__hn"), F.col("__nn").alias("__hnn"))
     raw = raw_flows.select("w_geocode", "h_geocode", "S000")
@@ -341,8 +341,10 @@ def jobs_housing_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     workers = (annotate_residence(study.read("block_residence"), study.crosswalk())
                .groupBy("muni_id").agg(F.sum("C000").alias("workers_here")))
     dim = study.area_dimension().select("muni_id", "muni_name")
-    out = left_join(dim, jobs, [("muni_id", "w_muni_id")], null_safe=False, broadcast_right=True)
-    out = left_join(out, workers, ["muni_id"], null_safe=False, broadcast_right=True)
+    # One row per crosswalk area id (plus NULL): bounded by the crosswalk's size.
+    xwalk = study.crosswalk()
+    out = left_join(dim, broadcast_within(jobs, xwalk), [("muni_id", "w_muni_id")], null_safe=False)
+    out = left_join(out, broadcast_within(workers, xwalk), ["muni_id"], null_safe=False)
     jobs_here = F.coalesce(F.col("jobs_here"), F.lit(0))
     workers_here = F.coalesce(F.col("workers_here"), F.lit(0))
     return out.select("muni_id", "muni_name", jobs_here.alias("jobs_here"), workers_here.alias("workers_here"),
