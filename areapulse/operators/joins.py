@@ -92,12 +92,8 @@ def left_join(
     Right-side non-key columns must not clash with left columns.
     """
     pairs = [(k, k) if isinstance(k, str) else tuple(k) for k in keys]
-    renamed = right
-    tmp_pairs = []
-    for i, (lk, rk) in enumerate(pairs):
-        tmp = f"__rk{i}"
-        renamed = renamed.withColumnRenamed(rk, tmp)
-        tmp_pairs.append((lk, tmp))
+    renamed = right.withColumnsRenamed({rk: f"__rk{i}" for i, (_, rk) in enumerate(pairs)})
+    tmp_pairs = [(lk, f"__rk{i}") for i, (lk, _) in enumerate(pairs)]
     if broadcast_right:
         renamed = broadcast_if_small(renamed)
     joined = left.join(renamed, _on(left, renamed, tmp_pairs, null_safe), "left")
@@ -110,9 +106,7 @@ def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe:
     With ``null_safe`` a NULL key meets a NULL key, so unmatched NULL-named
     rows of both sides become one row instead of two.
     """
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"__rk{i}")
+    renamed = right.withColumnsRenamed({k: f"__rk{i}" for i, k in enumerate(keys)})
     cond = _on(left, renamed, [(k, f"__rk{i}") for i, k in enumerate(keys)], null_safe)
     joined = left.join(renamed, cond, "full")
     merged = [F.coalesce(left[k], renamed[f"__rk{i}"]).alias(k) for i, k in enumerate(keys)]

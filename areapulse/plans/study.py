@@ -27,6 +27,14 @@ class Study:
         self.spark = spark
         self.sources = SourceTables(spark, source_dir, paths)
         self.workspace = workspace or Workspace.for_session(spark, self.sources.fingerprint)
+        self._tables: dict[str, DataFrame] = {}
+
+    def _table(self, name: str, build, payload_col: str | None = None) -> DataFrame:
+        # Workspace tables are written once, so the DataFrame read back can be kept for this study.
+        key = f"{self.workspace.root}/{name}"
+        if key not in self._tables:
+            self._tables[key] = self.workspace.table(name, build, payload_col=payload_col)
+        return self._tables[key]
 
     def read(self, name: str) -> DataFrame:
         return self.sources.read(name)
@@ -36,19 +44,19 @@ class Study:
     def area_dimension(self) -> DataFrame:
         from areapulse.plans.areas import build_area_dimension
 
-        return self.workspace.table("area_dimension", lambda: build_area_dimension(self.read("subcounty_population")))
+        return self._table("area_dimension", lambda: build_area_dimension(self.read("subcounty_population")))
 
     def crosswalk(self) -> DataFrame:
         from areapulse.plans.areas import build_block_crosswalk
 
-        return self.workspace.table(
+        return self._table(
             "block_crosswalk", lambda: build_block_crosswalk(self.read("block_xwalk"), self.area_dimension())
         )
 
     def boundary_dimension(self) -> DataFrame:
         from areapulse.plans.areas import build_boundary_dimension
 
-        return self.workspace.table(
+        return self._table(
             "boundary_dimension",
             lambda: build_boundary_dimension(self.read("area_boundary"), self.area_dimension()),
             payload_col="geometry",
@@ -57,23 +65,23 @@ class Study:
     def series_clean(self) -> DataFrame:
         from areapulse.plans.series import build_series_clean
 
-        return self.workspace.table(
+        return self._table(
             "series_clean", lambda: build_series_clean(self.read("area_series"), self.area_dimension())
         )
 
     def flow_area_summary(self) -> DataFrame:
         from areapulse.plans.flows import area_pair_sums
 
-        return self.workspace.table(
+        return self._table(
             "flow_area_summary", lambda: area_pair_sums(self.read("block_flows"), self.crosswalk())
         )
 
     def travel_clean(self) -> DataFrame:
         from areapulse.plans.travel import build_travel_clean
 
-        return self.workspace.table("travel_clean", lambda: build_travel_clean(self.read("travel_times")))
+        return self._table("travel_clean", lambda: build_travel_clean(self.read("travel_times")))
 
     def demographic_table(self) -> DataFrame:
         from areapulse.plans.index import build_demographic_table
 
-        return self.workspace.table("demographic_table", lambda: build_demographic_table(self), payload_col="geometry")
+        return self._table("demographic_table", lambda: build_demographic_table(self), payload_col="geometry")
