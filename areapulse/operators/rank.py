@@ -78,6 +78,7 @@ def percent_rank(
     out_col: str = "pct",
     ranges: int | None = None,
     single_range_max: int = SINGLE_RANGE_MAX,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col`` = (rows of the partition with a smaller non-NULL value) / (non-NULL rows - 1).
 
@@ -89,6 +90,11 @@ def percent_rank(
     at most ``single_range_max`` of them the running count is one small window;
     above that the values are cut into ``ranges`` ranges at approximate
     quantiles and the ranges are counted in parallel.
+
+    ``bounded_by`` is a table whose row count plus one is known to be at least
+    the number of distinct (partition, value) pairs of ``df`` (for per-area
+    scores: the area dimension, plus one group for a missing name).  Its size check, kept for the session, then decides the path,
+    so the pipeline that produces ``df`` is not run once more just to count it.
     """
     parts = list(partition_cols)
     dtype = df.schema[value_col].dataType
@@ -99,7 +105,10 @@ def percent_rank(
     counts = keyed.where(F.col("__v").isNotNull()).groupBy(*parts, "__v").agg(F.count(F.lit(1)).alias("__n"))
 
     k = ranges or _default_ranges(df)
-    small = single_range_max > 0 and fits_broadcast(counts, single_range_max)
+    if bounded_by is not None:
+        small = single_range_max > 1 and fits_broadcast(bounded_by, single_range_max - 1)
+    else:
+        small = single_range_max > 0 and fits_broadcast(counts, single_range_max)
     if small or k <= 1:
         below = Window.partitionBy(*parts).orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
         ranked = counts.select(

@@ -10,6 +10,8 @@ calling the run again resumes it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,26 @@ from areapulse.sources.tables import SourceTables
 from areapulse.sources.workspace import Workspace
 
 
+#: Driver threads that submit independent jobs of one run at the same time.
+RUN_THREADS = 4
+
+
+def run_together(steps: Sequence[Callable[[], object]], threads: int | None = None) -> list:
+    """Run independent steps (each ends in Spark jobs) from a few driver threads; return their results in order.
+
+    A run has many small jobs (dimension tables, lists of ten areas) beside
+    large ones; submitted one at a time, each small job leaves most executors
+    idle.  Steps that need the same shared table wait on that table's write
+    lock, so it is still written once.  The first failure is raised.
+    """
+    threads = RUN_THREADS if threads is None else threads
+    if len(steps) <= 1 or threads <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=min(threads, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _run_study(spark: SparkSession, source_dir: str, output_dir: str | None, kind: str) -> Study:
     sources = SourceTables(spark, source_dir)
     workspace = (
@@ -40,11 +62,15 @@ def index_full_run(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     study = _run_study(spark, source_dir, output_dir, "index")
     ws = study.workspace
-    table = index.publish_demographic_table(study)
-    ws.table("map_data", lambda: index.population_pool(table))
-    ws.table("ridge_data", lambda: index.ridge(table, index.monthly_long(study.series_clean())))
-    ws.text_table("vital_stats_top", lambda: index._vital_list(study, ascending=False))
-    ws.text_table("vital_stats_bottom", lambda: index._vital_list(study, ascending=True))
+    run_together([study.series_clean, study.crosswalk, study.boundary_dimension, study.travel_clean])
+    table = study.demographic_table()
+    run_together([
+        lambda: index.publish_demographic_table(study),
+        lambda: ws.table("map_data", lambda: index.population_pool(table)),
+        lambda: ws.table("ridge_data", lambda: index.ridge(table, index.monthly_long(study.series_clean()))),
+        lambda: ws.text_table("vital_stats_top", lambda: index._vital_list(study, ascending=False)),
+        lambda: ws.text_table("vital_stats_bottom", lambda: index._vital_list(study, ascending=True)),
+    ])
     return table
 
 
@@ -52,12 +78,15 @@ def commuter_full_run(spark: SparkSession, source_dir: str, output_dir: str | No
     """Raw blocks and flows -> area-pair summary, outlines, top destinations, travel; returns travel means."""
     study = _run_study(spark, source_dir, output_dir, "commuter")
     ws = study.workspace
+    run_together([study.flow_area_summary, study.demographic_table, study.travel_clean])
     summary = study.flow_area_summary()
-    ws.table("flow_summary_geo", lambda: attach_work_outline(summary, study.boundary_dimension()))
-    top = ws.table(
-        "top_destinations_per_extreme",
-        lambda: index.top_destinations(study.demographic_table(), summary, study.boundary_dimension()),
-    )
+    _, top = run_together([
+        lambda: ws.table("flow_summary_geo", lambda: attach_work_outline(summary, study.boundary_dimension())),
+        lambda: ws.table(
+            "top_destinations_per_extreme",
+            lambda: index.top_destinations(study.demographic_table(), summary, study.boundary_dimension()),
+        ),
+    ])
     dest = ws.table("destinations_with_travel", lambda: index.with_travel(top, study.travel_clean()))
     return ws.table("travel_averages", lambda: index.travel_means(dest))
 
@@ -70,20 +99,22 @@ def sources_landing(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     study = _run_study(spark, source_dir, output_dir, "landing")
     ws = study.workspace
-    counted = []
-    for name in SOURCES:
+
+    def land(name: str) -> list[DataFrame]:
         raw = study.read(name)
         if name == "area_series":
             checked = quarantine_reasons(raw)
-            ws.table("quarantine_area_series", lambda c=checked: c.where(F.col("reason").isNotNull()))
+            ws.table("quarantine_area_series", lambda: checked.where(F.col("reason").isNotNull()))
             landed = checked.where(F.col("reason").isNull()).select(*raw.columns)
         else:
             landed = raw
         landed.write.mode("overwrite").parquet(ws.path(f"landed_{name}"))
         stored = spark.read.parquet(ws.path(f"landed_{name}"))
-        counted.append(raw.select(F.lit(name).alias("source"), F.lit(1).alias("r"), F.lit(0).alias("l")))
-        counted.append(stored.select(F.lit(name).alias("source"), F.lit(0).alias("r"), F.lit(1).alias("l")))
-    stacked = reduce(DataFrame.unionByName, counted)
+        return [raw.select(F.lit(name).alias("source"), F.lit(1).alias("r"), F.lit(0).alias("l")),
+                stored.select(F.lit(name).alias("source"), F.lit(0).alias("r"), F.lit(1).alias("l"))]
+
+    counted = run_together([lambda n=name: land(n) for name in SOURCES])
+    stacked = reduce(DataFrame.unionByName, [frame for pair in counted for frame in pair])
     return stacked.groupBy("source").agg(
         F.sum("r").cast("bigint").alias("rows_read"), F.sum("l").cast("bigint").alias("rows_landed")
     )

@@ -119,12 +119,14 @@ def monthly_rates(clean: DataFrame, start: dt.date = VOLATILITY_START, end: dt.d
     )
 
 
-def score_volatility(rates: DataFrame) -> DataFrame:
+def score_volatility(rates: DataFrame, areas: DataFrame | None = None) -> DataFrame:
     """Per area name: mean rate, sd of log rate, last-minus-first change and the percent-ranked score.
 
     The score is mean / sd(ln rate): larger means steadier rates.  sd is NULL
     with fewer than two months or any missing or non-positive rate; sd = 0
-    gives an infinite score, which ranks above every finite one.
+    gives an infinite score, which ranks above every finite one.  ``areas``
+    (the area dimension the rates took their names from) bounds the number of
+    scores, which lets the percent rank pick its path without counting them.
     """
     rate = F.col("ue_rate")
     n = F.count(F.lit(1))
@@ -142,12 +144,13 @@ def score_volatility(rates: DataFrame) -> DataFrame:
         .otherwise(mean / sd)
     )
     scored = per_area.withColumn("__score", score)
-    ranked = percent_rank(scored, "__score", out_col="emp_vltl")
+    ranked = percent_rank(scored, "__score", out_col="emp_vltl", bounded_by=areas)
     return ranked.select("muni_name", "unemp_avg_rate", "sd_ue_rate", "unemp_rate_change", "emp_vltl")
 
 
-def volatility(clean: DataFrame, start: dt.date = VOLATILITY_START, end: dt.date | None = None) -> DataFrame:
-    return score_volatility(monthly_rates(clean, start, end))
+def volatility(clean: DataFrame, start: dt.date = VOLATILITY_START, end: dt.date | None = None,
+               areas: DataFrame | None = None) -> DataFrame:
+    return score_volatility(monthly_rates(clean, start, end), areas)
 
 
 # --- validation, revisions, coverage ------------------------------------------------------
@@ -247,13 +250,15 @@ def series_monthly_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def employment_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Volatility score of every area's monthly unemployment rate since April 2020, percent-ranked."""
-    return volatility(Study(spark, source_dir).series_clean())
+    study = Study(spark, source_dir)
+    return volatility(study.series_clean(), areas=study.area_dimension())
 
 
 def volatility_window(spark: SparkSession, source_dir: str, start: dt.date = VOLATILITY_START,
                       end: dt.date = WINDOW_END) -> DataFrame:
     """Volatility over a closed month window (default April to August 2020)."""
-    return volatility(Study(spark, source_dir).series_clean(), start, end)
+    study = Study(spark, source_dir)
+    return volatility(study.series_clean(), start, end, areas=study.area_dimension())
 
 
 def monthly_rate_percent_rank(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -164,11 +164,15 @@ def test_ranged_percent_rank_equals_window(spark, parts):
     df = df.withColumn("id", F.monotonically_increasing_id())
     fast = percent_rank(df, "x", parts, ranges=7, single_range_max=0).select("id", F.col("pct").alias("a"))
     small = percent_rank(df, "x", parts).select("id", F.col("pct").alias("b"))
+    # The input itself bounds its distinct values: within the limit it takes the single-range path, above it the ranges.
+    bound_small = percent_rank(df, "x", parts, bounded_by=df).select("id", F.col("pct").alias("d"))
+    bound_ranged = percent_rank(df, "x", parts, ranges=7, single_range_max=100, bounded_by=df).select(
+        "id", F.col("pct").alias("e"))
     ref = percent_rank_window(df, "x", parts).select("id", F.col("pct").alias("c"))
-    joined = fast.join(small, "id").join(ref, "id").collect()
+    joined = fast.join(small, "id").join(bound_small, "id").join(bound_ranged, "id").join(ref, "id").collect()
     assert len(joined) == 3000
     for r in joined:
-        for v in (r.a, r.b):
+        for v in (r.a, r.b, r.d, r.e):
             assert (v is None and r.c is None) or (v is not None and r.c is not None and abs(v - r.c) < 1e-12)
 
 
