@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,10 +14,20 @@ def latest_issue(df: DataFrame, key_cols: Sequence[str], issue_col: str) -> Data
     Exact copies are collapsed first: the distinct runs a partial aggregation in
     every task before the shuffle, so a block (or pair) published thousands of
     times sends one row per task, not all its copies, to one reducer.  The
-    latest issue is then found by a window over the de-duplicated rows.
-    Different rows sharing the latest issue are all kept.
+    latest issue per key is a grouped maximum (again partially aggregated), and
+    the rows are kept by a semi join on (key, issue): that join is hashed on the
+    issue as well, so the many versions of one hot key spread over many tasks
+    instead of being buffered together.  (Spark may apply that semi join before
+    collapsing the copies, since it only reads grouping columns; old issues are
+    then dropped first, and a hot group of copies in one join partition is split
+    by adaptive skew-join handling.)  NULL keys form a key; rows whose issue
+    is NULL are never the latest.  Different rows sharing the latest issue are
+    all kept.
     """
     distinct = df.distinct()
-    w = Window.partitionBy(*key_cols)
-    latest = F.max(issue_col).over(w)
-    return distinct.withColumn("__latest", latest).where(F.col(issue_col) == F.col("__latest")).drop("__latest")
+    latest = distinct.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key_cols)]).agg(
+        F.max(issue_col).alias("__latest")
+    )
+    cond = [distinct[k].eqNullSafe(latest[f"__k{i}"]) for i, k in enumerate(key_cols)]
+    cond.append(distinct[issue_col] == latest["__latest"])
+    return distinct.join(latest, cond, "left_semi")

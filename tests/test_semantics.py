@@ -261,6 +261,28 @@ def test_latest_issue(spark):
     assert out == [("b1", "20200101", 7), ("b1", "20200101", 8), ("b2", "20190101", 1)]
 
 
+def test_latest_issue_equals_brute_force_with_hot_and_null_keys(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(3000):
+        # A third of the rows share one key; NULL keys, NULL issues and exact copies are mixed in.
+        k = "hot" if rng.random() < 0.34 else rng.choice([None, "a", "b", "c", "d"])
+        d = rng.choice([None, "20190101", "20200101", "20210101"])
+        rows.append((k, d, rng.randint(0, 3)))
+    df = spark.createDataFrame(rows, "k string, createdate string, c int")
+    got = sorted(((r.k or ""), r.k is None, r.createdate, r.c)
+                 for r in latest_issue(df, ["k"], "createdate").collect())
+    distinct = set(rows)
+    best = {}
+    for k, d, _ in distinct:
+        if d is not None and (k not in best or d > best[k]):
+            best[k] = d
+    want = sorted(((k or ""), k is None, d, c) for k, d, c in distinct if d is not None and best.get(k) == d)
+    assert got == want
+
+
 def test_stack_keeps_duplicates_and_fills_missing(spark):
     a = spark.createDataFrame([("x", 1)], "n string, a int")
     b = spark.createDataFrame([("x", 2.0)], "n string, b double")
