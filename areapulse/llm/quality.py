@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from areapulse.llm.common import covered, read_table, stored, window_hashes, word_hashes
 
@@ -52,7 +53,7 @@ def measure(text: bytes | None) -> tuple[int, ...]:
     )
 
 
-@F.arrow_udf(", ".join(f"{x} long" for x in STATISTICS))
+@F.arrow_udf(StructType([StructField(x, LongType()) for x in STATISTICS]))
 def _statistics(texts: pa.Array) -> pa.Array:
     rows = np.array([measure(x.as_py()) for x in texts], np.int64).reshape(-1, len(STATISTICS))
     return pa.StructArray.from_arrays([pa.array(rows[:, i]) for i in range(len(STATISTICS))], list(STATISTICS))
