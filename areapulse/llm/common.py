@@ -10,17 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from areapulse.sources.workspace import checkpoint_root
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once under the shared checkpoint folder and read it back.
 
-    Later steps then start from files that every executor reaches, so a lost executor costs only its own tasks.
+    Later steps then start from files that every executor reaches, so a lost executor costs only its own tasks.  The
+    shuffle files behind the table are dropped once it is written.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
