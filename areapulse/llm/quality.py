@@ -124,22 +124,37 @@ def _grown(table: dict[str, np.ndarray], bad: np.ndarray, cuts: dict[str, np.nda
     return rule
 
 
+def _centred(rule: Rule, table: dict[str, np.ndarray]) -> Rule:
+    """The rule with each threshold half way between the rows that it covers and the nearest that it leaves."""
+    out = []
+    for c in rule:
+        values = table[c.feature]
+        covers = _covers(rule, table, len(values))
+        inside, outside = values[covers], values[~c.holds(values)]
+        if len(inside) and len(outside):
+            c = Condition(c.feature, c.above, float(inside.min() + outside.max() if c.above else inside.max() + outside.min()) / 2)
+        out.append(c)
+    return tuple(out)
+
+
 def learn_rules(
     table: dict[str, np.ndarray], bad: np.ndarray, *, max_rules: int = 12, max_conditions: int = 4, min_precision: float = 0.95, n_cuts: int = 48
 ) -> list[Rule]:
     """An ordered list of rules that cover the bad rows.
 
     Every third row is held back for pruning.  A rule joins the list only if at least `min_precision` of the held-back
-    rows that it covers are bad, so that good documents stay.  No labels, or one class only: no rules.
+    rows that it covers are bad, so that good documents stay; a rule that fails this is passed over.  No labels, or no
+    bad ones: no rules.
     """
     rules: list[Rule] = []
-    keep = np.ones(len(bad), bool)
-    held = np.arange(len(bad)) % 3 == 2
+    keep, grown = np.ones(len(bad), bool), np.arange(len(bad)) % 3 != 2
+    held = ~grown
     cuts = {k: np.unique(np.quantile(v, np.linspace(0, 1, n_cuts + 1)[:-1])) if len(v) else v for k, v in table.items()}
     part = lambda rows: {k: v[rows] for k, v in table.items()}
-    while len(rules) < max_rules and (keep & ~held & bad).any():
-        rule = _grown(part(keep & ~held), bad[keep & ~held], cuts, max_conditions)
-        rows = keep & held
+    for _ in range(max_rules):
+        if not (grown & bad).any():
+            break
+        rule, rows = _grown(part(grown), bad[grown], cuts, max_conditions), keep & held
         judged, truth = part(rows), bad[rows]
 
         def worth(r: Rule) -> float:
@@ -148,11 +163,14 @@ def learn_rules(
 
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule = rule[:-1]
-        inside = _covers(rule, judged, len(truth))
-        if not rule or not inside.any() or (inside & truth).sum() < min_precision * inside.sum():
+        if not rule:
             break
-        rules.append(rule)
-        keep &= ~_covers(rule, table, len(bad))
+        rule = _centred(rule, part(grown))
+        covers, inside = _covers(rule, table, len(bad)), _covers(rule, judged, len(truth))
+        grown &= ~covers
+        if (inside & truth).sum() >= min_precision * max(1, inside.sum()):
+            rules.append(rule)
+            keep &= ~covers
     return rules
 
 
@@ -168,13 +186,13 @@ def rules_expression(rules: list[Rule], values: dict[str, Column]) -> Column:
 
 
 def fit(rated: DataFrame, *, stats: str, label: str, key: str, max_labelled: int = 50_000) -> list[Rule]:
-    """Learn rules from rows with statistics and a 0/1 quality label.
+    """Learn rules from rows with statistics and a 0/1 quality label that pass the fixed limits.
 
     At most `max_labelled` rows are fetched, those with the smallest hash of their key: the same ones on each run.
     """
     values = features(F.col(stats))
     rows = (
-        rated.where(F.col(label).isNotNull())
+        rated.where(F.col(label).isNotNull() & ~base_failed(F.col(stats)))
         .select(F.xxhash64(F.col(key)).alias("_order"), (F.col(label) == 0).cast("double").alias("_bad"), *(v.alias(k) for k, v in values.items()))
         .orderBy("_order", "_bad", *values)
         .limit(max_labelled)
@@ -209,9 +227,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of `docs` that pass the fixed limits and the rules learned from `labels`; columns as they are."""
+def keep_good(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 50_000) -> DataFrame:
+    """The rows of `docs` that pass the fixed limits and the rules learned from `labels`; columns as they are.
+
+    At most `max_labelled` labels are used, those with the smallest hashes of their doc_id.
+    """
     stats = text_statistics(F.col("text"))
-    texts = docs.select("doc_id", "text").join(_labels(labels), F.col("doc_id") == F.col("_labelled"))
+    known = F.broadcast(_labels(labels).orderBy(F.xxhash64("_labelled"), "_labelled").limit(max_labelled))
+    texts = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_labelled"))
     rules = fit(texts.select("doc_id", "_quality", stats.alias("stats")), stats="stats", label="_quality", key="doc_id")
-    return docs.where(~base_failed(stats) & rules_expression(rules, features(stats)))
+    rated = docs.select(F.struct("*").alias("row"), stats.alias("stats"))
+    return rated.where(~base_failed(F.col("stats")) & rules_expression(rules, features(F.col("stats")))).select("row.*")
