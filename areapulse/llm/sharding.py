@@ -38,18 +38,21 @@ def bytes_below(rows: DataFrame, column: str, probes: list[int]) -> list[int]:
     return np.cumsum(total)[:-1].tolist()
 
 
-def find_splitters(rows: DataFrame, columns: list[str], targets: list[float], slack: list[float], total: int) -> list[tuple[int, ...]]:
-    """For each target a key with that many bytes below it.
+Span = tuple[int, int, int, int]
 
-    A boundary that falls among rows of one and the same key is refined by the next column.  Without one, or where a
-    single row is larger than the slack, the nearer side is taken.
+
+def close_in(rows: DataFrame, column: str, targets: list[float], slack: list[float], total: int) -> list[tuple[int, Span]]:
+    """For each target a key with near that many bytes below it, and the last span (key, bytes below, key, bytes below).
+
+    Where no key comes within the slack, because one row or several with the same key lie across the target, the nearer
+    side is taken; the span is then a single key wide.
     """
-    spans = [(FIRST, 0, LAST, total)] * len(targets)
+    spans: list[Span] = [(FIRST, 0, LAST, total)] * len(targets)
     found: dict[int, int] = {}
     while len(found) < len(targets):
         wanted = {i: [lo + (hi - lo) * k // PROBES for k in range(1, PROBES)] for i, (lo, _, hi, _) in enumerate(spans) if i not in found}
         probes = sorted({p for own in wanted.values() for p in own})
-        below = dict(zip(probes, bytes_below(rows, columns[0], probes)))
+        below = dict(zip(probes, bytes_below(rows, column, probes)))
         for i, own in wanted.items():
             lo, under, hi, over = spans[i]
             for p in own:
@@ -60,21 +63,32 @@ def find_splitters(rows: DataFrame, columns: list[str], targets: list[float], sl
                     break
             spans[i] = lo, under, hi, over
             near, miss = min(((lo, targets[i] - under), (hi, over - targets[i])), key=lambda x: x[1])
-            if miss <= slack[i]:
+            if miss <= slack[i] or hi - lo <= 1:
                 found[i] = near
-            elif hi - lo <= 1:
-                found[i] = near if len(columns) == 1 else lo
-    out: list[tuple[int, ...]] = [(found[i],) + (FIRST,) * (len(columns) - 1) for i in range(len(targets))]
-    if len(columns) > 1:
-        tied = [i for i, (lo, under, hi, over) in enumerate(spans) if hi - lo <= 1 and min(targets[i] - under, over - targets[i]) > slack[i]]
-        shared = rows.where(F.col(columns[0]).isin([spans[i][0] for i in tied])).groupBy(columns[0]).count().where("count > 1")
-        for key in sorted(r[0] for r in shared.collect()) if tied else []:
-            own = [i for i in tied if spans[i][0] == key]
-            _, under, _, over = spans[own[0]]
-            inner = find_splitters(rows.where(F.col(columns[0]) == key), columns[1:], [targets[i] - under for i in own], [slack[i] for i in own], over - under)
-            for i, rest in zip(own, inner):
-                out[i] = (key, *rest)
-    return out
+    return [(found[i], spans[i]) for i in range(len(targets))]
+
+
+def find_splitters(rows: DataFrame, targets: list[float], slack: list[float], total: int) -> list[tuple[int, int]]:
+    """Boundaries (key, copy) with the wanted bytes below; `copy` parts rows that share the key at a boundary."""
+    first = close_in(rows, "_key", targets, slack, total)
+    out = [(key, FIRST) for key, _ in first]
+    tied = {i: span for i, (_, span) in enumerate(first) if span[2] - span[0] <= 1 and min(targets[i] - span[1], span[3] - targets[i]) > slack[i]}
+    if tied:
+        keys = rows.where(F.col("_key").isin(sorted({x[0] for x in tied.values()}))).groupBy("_key").agg(F.sum("_size").alias("size"), F.count("*").alias("n"))
+        before, places = 0, {}
+        for key, size, n in sorted(map(tuple, keys.collect())):
+            if n > 1:
+                places[key] = len(places), before
+                before += size
+        shared = {i: x for i, x in tied.items() if x[0] in places}
+        if shared:
+            number = F.create_map(*(F.lit(x) for key, (no, _) in places.items() for x in (key, no)))
+            inner = rows.where(F.col("_key").isin(list(places))).select((F.shiftleft(number[F.col("_key")].cast("long"), 32) + F.col("_copy")).alias("_place"), "_size")
+            inner = stored(inner, "copies")
+            wanted = [targets[i] - x[1] + places[x[0]][1] for i, x in shared.items()]
+            for (i, x), (place, _) in zip(shared.items(), close_in(inner, "_place", wanted, [slack[i] for i in shared], before)):
+                out[i] = x[0], place - (places[x[0]][0] << 32)
+    return sorted(out)
 
 
 def _ranges(splitters: list[tuple[int, int]], key: Column, copy: Column) -> Column:
@@ -105,12 +119,12 @@ def shard_by_bytes(
     """
     together = F.xxhash64(group).bitwiseAND(F.lit(-1 << 32))
     key = together.bitwiseOR(F.xxhash64(tie, group).bitwiseAND(F.lit((1 << 32) - 1)))
-    rows = stored(docs.select(F.struct("*").alias("_row"), size.cast("long").alias("_size"), key.alias("_key"), F.monotonically_increasing_id().alias("_copy")), "keys")
+    rows = stored(docs.select(F.struct("*").alias("_row"), size.cast("long").alias("_size"), key.alias("_key"), F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 32) - 1)).alias("_copy")), "keys")
     total = rows.agg(F.sum("_size")).first()[0] or 0
     parts = max(1, round(total / shards / range_bytes))
     targets = [total * i / (shards * parts) for i in range(1, shards * parts)]
     slack = [total / shards * (tolerance if i % parts == 0 else 0.1 / parts) for i in range(1, shards * parts)]
-    splitters = sorted(find_splitters(rows, ["_key", "_copy"], targets, slack, total)) if total else []
+    splitters = find_splitters(rows, targets, slack, total) if total else []
     ranged = rows.withColumn("_range", _ranges(splitters, F.col("_key"), F.col("_copy")))
     slot = F.row_number().over(Window.partitionBy("_range").orderBy("_key", "_copy")) - 1
     if parts > 1:
