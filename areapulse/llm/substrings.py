@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from areapulse.llm.common import covered, read_table, stored, window_hashes, word_hashes
 
 BUCKET_WORDS = 1 << 22
+MIN_BUCKETS = 32
 FLUSH_WORDS = 1 << 21
 
 
@@ -191,7 +192,7 @@ def without_repeats(docs: DataFrame, *, id: Column, text: Column, width: int = 2
     last = F.lit((1 << 63) - 1)
     named = docs.select(F.struct("*").alias("row"), F.coalesce(id, last).alias("id"), F.xxhash64(id, text).alias("mark"), text.cast("binary").alias("text"))
     words = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(1, words // 6 // BUCKET_WORDS)
+    buckets = max(MIN_BUCKETS, words // 6 // BUCKET_WORDS)
     lean = named.select("id", "mark", "text")
     hits = stored(anchor_hits(lean, width, buckets), "anchors")
     starts = repeated_starts(lean, hits, width, buckets)
