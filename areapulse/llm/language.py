@@ -65,7 +65,7 @@ class LanguageModels:
             levels.append((grams[first], table))
             row, which = np.nonzero(table)  # lower orders count the different characters that an n-gram follows
             grams, counts = levels[-1][0][row, 1:], np.ones(len(row), np.int64)
-        self.unseen = -np.log2((levels[-1][1] > 0).sum(axis=0) + 1.0)
+        self.unseen = np.full(len(names), -np.log2(len(levels[-1][0]) + 1.0))
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         lower = None
         for grams, counts in reversed(levels):
