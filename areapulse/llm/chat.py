@@ -47,13 +47,13 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     reach = links.join(known, links.parent == known.up, "left").select("id", "up", F.lit(1).alias("depth"), F.coalesce("score", F.lit(0)).cast("double").alias("total"), F.col("id").alias("root"))
     reach, jumps = stored(reach, "reach"), []
     for _ in range(math.ceil(math.log2(max(2, links.count()))) + 1):
-        if reach.where("up is not null").isEmpty():
+        below = reach.where("up is not null")
+        if below.isEmpty():
             break
-        jumps.append(reach.select(F.col("id").alias("from"), F.col("up").alias("to")).where("up is not null"))
-        a, b = reach.alias("a"), reach.alias("b")
-        both = a.join(b, F.col("a.up") == F.col("b.id"), "left")
-        more = lambda c: F.col(f"a.{c}") + F.coalesce(f"b.{c}", F.lit(0))
-        reach = stored(both.select("a.id", "b.up", more("depth").alias("depth"), more("total").alias("total"), F.coalesce("b.root", "a.root").alias("root")), "reach")
+        jumps.append(below.select(F.col("id").alias("from"), F.col("up").alias("to")))
+        both = below.alias("a").join(reach.alias("b"), F.col("a.up") == F.col("b.id"))
+        both = both.select("a.id", "b.up", (F.col("a.depth") + F.col("b.depth")).alias("depth"), (F.col("a.total") + F.col("b.total")).alias("total"), "b.root")
+        reach = stored(reach.where("up is null").union(both), "reach")
     rooted = reach.where("up is null")
     leaves = rooted.join(links.select("parent").distinct(), F.col("id") == F.col("parent"), "left_anti")
     rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc("total"), "id"))
