@@ -81,17 +81,20 @@ def disclosing_terms(texts: DataFrame, near: DataFrame, *, threshold: float, min
     `near` has a row for each document, entity and term beside it.  Counts are documents of the whole corpus; a pair
     must occur in `min_texts` different texts, so a single text and its copies give nothing away.
     """
+    total = F.lit(float(texts.count()))
+    own = F.log(total / F.col("n_entity"))
+    mutual = lambda n_term: F.log(total * F.col("n_both") / (n_term * F.col("n_entity")))
+    seen = lambda key: near.groupBy(key, "mark").count().groupBy(key).agg(F.count("*").alias(f"n_{key}"))
     pairs = near.groupBy("entity", "term", "content").agg(F.count_distinct("mark").alias("n"))
-    pairs = stored(pairs.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("texts")).where(F.col("texts") >= min_texts), "pairs")
+    pairs = pairs.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("texts")).where(F.col("texts") >= min_texts)
+    pairs = pairs.join(seen("entity"), "entity").join(seen("term"), "term").where(own > 0)
+    # A term stands in no fewer documents of the corpus than beside entities, so this drops no pair that could pass.
+    pairs = stored(pairs.where(mutual(F.col("n_term")) >= threshold * own).drop("n_term"), "pairs")
     slot = lambda term: F.pmod(F.xxhash64(term), F.lit(FILTER_VALUES)).cast("int")
     wanted = F.broadcast(pairs.select(slot("term").alias("slot")).distinct())  # at most FILTER_VALUES rows
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     n_term = words.join(wanted, slot("term") == F.col("slot"), "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    n_entity = near.groupBy("entity", "mark").count().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    total = F.lit(float(texts.count()))
-    own = F.log(total / F.col("n_entity"))
-    mutual = F.log(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
-    return pairs.join(n_term, "term").join(n_entity, "entity").where((own > 0) & (mutual >= threshold * own)).select("entity", "term")
+    return pairs.join(n_term, "term").where(mutual(F.col("n_term")) >= threshold * own).select("entity", "term")
 
 
 def private_spans(docs: DataFrame, *, id: Column, text: Column, reach: int = 3, threshold: float = 0.9, min_texts: int = 3) -> DataFrame:
