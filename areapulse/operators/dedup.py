@@ -4,30 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_issue(df: DataFrame, key_cols: Sequence[str], issue_col: str) -> DataFrame:
     """Rows of each key carrying its largest ``issue_col``; exact repeated rows once.
 
-    Exact copies are collapsed first: the distinct runs a partial aggregation in
-    every task before the shuffle, so a block (or pair) published thousands of
-    times sends one row per task, not all its copies, to one reducer.  The
-    latest issue per key is a grouped maximum over the key and issue columns
-    only (again partially aggregated).  The distinct rows are matched to it by an
-    inner join on (key, issue): the maximum table has one row per key, so the
-    join keeps each matching row once, and it is hashed on the issue as well, so
-    the many versions of one hot key spread over many tasks instead of being
-    buffered together.  (An inner join, unlike a semi join, is not moved below
-    the distinct, so copies are collapsed before the join's shuffle.)  NULL keys
-    form a key; rows whose issue is NULL are never the latest.  Different rows
-    sharing the latest issue are all kept.
+    One scan and one shuffle by the key: the rank lets each task drop older
+    issues before the shuffle, and the copies collapse after it in place.  NULL
+    keys form a key; rows whose issue is NULL are never the latest.  Different
+    rows sharing the latest issue are all kept.
     """
-    distinct = df.distinct()
-    latest = df.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(key_cols)]).agg(
-        F.max(issue_col).alias("__latest")
-    )
-    cond = [distinct[k].eqNullSafe(latest[f"__k{i}"]) for i, k in enumerate(key_cols)]
-    cond.append(distinct[issue_col] == latest["__latest"])
-    return distinct.join(latest, cond, "inner").select(*[distinct[c] for c in df.columns])
+    newest = F.rank().over(Window.partitionBy(*key_cols).orderBy(F.desc(issue_col)))
+    ranked = df.where(F.col(issue_col).isNotNull()).withColumn("__rank", newest)
+    return ranked.where("__rank = 1").drop("__rank").distinct()

@@ -177,16 +177,14 @@ def flow_sample_destinations(spark: SparkSession, source_dir: str, home_area: st
 
 
 def _residence_latest(study: Study) -> DataFrame:
-    table = KeyedTable(study.spark, study.workspace.path("residence_current"), ["h_geocode"])
-    if table.current_version() is None:
-        table.merge(study.read("block_residence"), resolve=lambda df: latest_issue(df, ["h_geocode"], "createdate"))
+    table = KeyedTable(study.spark, study.keyed_path("residence_current"), ["h_geocode"])
+    table.merge(study.read("block_residence"), resolve=lambda df: latest_issue(df, ["h_geocode"], "createdate"))
     return table.read()
 
 
 def _flows_latest(study: Study) -> DataFrame:
-    table = KeyedTable(study.spark, study.workspace.path("flows_current"), FLOW_PAIR)
-    if table.current_version() is None:
-        table.merge(study.read("block_flows"), resolve=lambda df: latest_issue(df, FLOW_PAIR, "createdate"))
+    table = KeyedTable(study.spark, study.keyed_path("flows_current"), FLOW_PAIR)
+    table.merge(study.read("block_flows"), resolve=lambda df: latest_issue(df, FLOW_PAIR, "createdate"))
     return table.read()
 
 

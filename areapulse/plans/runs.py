@@ -104,7 +104,7 @@ def sources_landing(spark: SparkSession, source_dir: str, output_dir: str | None
         raw = study.read(name)
         if name == "area_series":
             checked = quarantine_reasons(raw)
-            ws.table("quarantine_area_series", lambda: checked.where(F.col("reason").isNotNull()))
+            checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(ws.path("quarantine_area_series"))
             landed = checked.where(F.col("reason").isNull()).select(*raw.columns)
         else:
             landed = raw
@@ -115,6 +115,7 @@ def sources_landing(spark: SparkSession, source_dir: str, output_dir: str | None
 
     counted = run_together([lambda n=name: land(n) for name in SOURCES])
     stacked = reduce(DataFrame.unionByName, [frame for pair in counted for frame in pair])
-    return stacked.groupBy("source").agg(
+    names = spark.createDataFrame([(name, 0, 0) for name in SOURCES], stacked.schema)  # sources without rows show too
+    return stacked.unionByName(names).groupBy("source").agg(
         F.sum("r").cast("bigint").alias("rows_read"), F.sum("l").cast("bigint").alias("rows_landed")
     )

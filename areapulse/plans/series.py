@@ -119,12 +119,18 @@ def monthly_rates(clean: DataFrame, start: dt.date = VOLATILITY_START, end: dt.d
     )
 
 
+#: Relative difference up to which rates count as the same.
+SAME_RATE = 1e-12
+
+
 def score_volatility(rates: DataFrame, areas: DataFrame | None = None) -> DataFrame:
     """Per area name: mean rate, sd of log rate, last-minus-first change and the percent-ranked score.
 
     The score is mean / sd(ln rate): larger means steadier rates.  sd is NULL
-    with fewer than two months or any missing or non-positive rate; sd = 0
-    gives an infinite score, which ranks above every finite one.  ``areas``
+    with fewer than two months or any missing or non-positive rate; rates that
+    differ by no more than rounding have sd 0 and an infinite score, which
+    ranks above every finite one.  Scores are compared to 12 digits, so that
+    the order in which rates are summed cannot part equal ones.  ``areas``
     (the area dimension the rates took their names from) bounds the number of
     scores, which lets the percent rank pick its path without counting them.
     """
@@ -132,16 +138,17 @@ def score_volatility(rates: DataFrame, areas: DataFrame | None = None) -> DataFr
     n = F.count(F.lit(1))
     usable = (n >= 2) & (F.count(rate) == n) & (F.min(rate) > 0)
     order = F.struct("muni_id", "year_month")
+    constant = F.max(rate) - F.min(rate) <= SAME_RATE * F.max(rate)
     per_area = rates.groupBy("muni_name").agg(
         strict_mean(rate).alias("unemp_avg_rate"),
-        F.when(usable, F.stddev_samp(F.ln(F.when(rate > 0, rate)))).alias("sd_ue_rate"),
+        F.when(usable & constant, 0.0).when(usable, F.stddev_samp(F.ln(F.when(rate > 0, rate)))).alias("sd_ue_rate"),
         (F.max_by(rate, order) - F.min_by(rate, order)).alias("unemp_rate_change"),
     )
     mean, sd = F.col("unemp_avg_rate"), F.col("sd_ue_rate")
     score = (
         F.when(mean.isNull() | sd.isNull(), F.lit(None).cast("double"))
         .when(sd == 0, F.when(mean > 0, F.lit(float("inf"))))
-        .otherwise(mean / sd)
+        .otherwise(F.format_string("%.11e", mean / sd).cast("double"))
     )
     scored = per_area.withColumn("__score", score)
     ranked = percent_rank(scored, "__score", out_col="emp_vltl", bounded_by=areas)
@@ -282,20 +289,17 @@ def series_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return failed.select("series_id", "year", "period", "value", "reason")
 
 
-def checked_series(study: Study) -> DataFrame:
-    """Series rows that pass validation, in the raw column layout."""
-    rows = quarantine_reasons(study.read("area_series")).where(F.col("reason").isNull())
-    return rows.select("series_id", "year", "period", "value", "footnote_codes")
-
-
 def series_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current value per series and month, merged into a keyed series table."""
+    """Current value per series and month, from a keyed table of all published rows.
+
+    The table keeps the distinct rows of each key, so a revised value stands however late or early a plain one comes.
+    """
     from areapulse.sources.keyed import KeyedTable
 
     study = Study(spark, source_dir)
-    table = KeyedTable(spark, study.workspace.path("series_current"), ["series_id", "year", "period"])
-    table.merge(latest_values(study.read("area_series")))
-    return table.read()
+    table = KeyedTable(spark, study.keyed_path("series_published"), ["series_id", "year", "period"])
+    table.merge(study.read("area_series"), resolve=DataFrame.distinct)
+    return latest_values(table.read())
 
 
 def series_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,6 +36,10 @@ class Study:
             self._tables[key] = self.workspace.table(name, build, payload_col=payload_col)
         return self._tables[key]
 
+    def keyed_path(self, name: str) -> str:
+        """Where the keyed table ``name`` of these sources lives; the same in every application."""
+        return Workspace.for_tables(self.spark, self.sources.location).path(name)
+
     def read(self, name: str) -> DataFrame:
         return self.sources.read(name)
 

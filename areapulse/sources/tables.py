@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -14,8 +12,8 @@ class SourceTables:
     """The raw sources of one study area, stored as ``<source_dir>/<name>.parquet``.
 
     ``paths`` may point single sources somewhere else (a folder of part files,
-    another file name).  Every read applies the declared schema, so a file whose
-    columns drifted fails loudly instead of being silently re-typed.
+    another file name).  Every read applies the declared schema, and a file
+    that lacks one of its columns is an error.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, paths: dict[str, str] | None = None):
@@ -38,11 +36,28 @@ class SourceTables:
             return self.read(name)
         raise AttributeError(name)
 
+    @property
+    def location(self) -> str:
+        """Stable text naming where these inputs lie (used to key tables that outlive their contents)."""
+        return "|".join([self.source_dir, *(f"{k}={v}" for k, v in sorted(self.paths.items()))])
+
     @property
     def fingerprint(self) -> str:
-        """Stable text naming these inputs (used to key written intermediate tables)."""
-        parts = [os.path.abspath(self.source_dir)] + [f"{k}={v}" for k, v in sorted(self.paths.items())]
-        return "|".join(parts)
+        """Text that changes with the files of any source: their names, lengths and modification times."""
+        return "|".join([self.location, *(f"{name}:{stamp}" for name in SOURCES for stamp in file_stamps(self.spark, self.path(name)))])
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and modification time of each file at or below ``path``; empty if there is none."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    if fs.exists(root):
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath().getName()}/{status.getLen()}/{status.getModificationTime()}")
+    return sorted(found)
 
 
 TEXT_SUFFIXES = {".csv": ",", ".csv.gz": ",", ".tsv": "\t", ".tsv.gz": "\t", ".txt": "\t", ".txt.gz": "\t"}
@@ -57,9 +72,16 @@ def read_source_file(spark: SparkSession, path: str, schema: T.StructType) -> Da
     for suffix, sep in TEXT_SUFFIXES.items():
         if path.endswith(suffix):
             return read_delimited(spark, path, schema, sep=sep, trim_cells=sep == "\t")
+    _require_columns(path, spark.read.parquet(path).columns, schema)
     return spark.read.schema(schema).parquet(path)
 
 
+def _require_columns(path: str, found: list[str], schema: T.StructType) -> None:
+    missing = [f.name for f in schema.fields if f.name not in found]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}; it has {found}")
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -67,20 +89,18 @@ def read_delimited(
     sep: str = ",",
     trim_cells: bool = False,
 ) -> DataFrame:
-    """Read comma- or tab-separated text with a header and a declared schema.
+    """Read comma- or tab-separated text: the declared columns, found by their names in the header.
 
-    Gzip files are decompressed transparently but form one split each, so the
-    result is repartitioned by the caller when it feeds a wide join.  With
-    ``trim_cells`` the blanks that pad published tab files are removed, both in
-    values and (through the declared schema) in the header.
+    The file may hold its columns in any order, and more than those.  A missing
+    column is an error; a cell that does not fit its type becomes NULL.  With
+    ``trim_cells`` the blanks that pad published tab files are removed.  A gzip
+    file is one split, so its rows are spread over the cluster after the read.
     """
-    reader = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("enforceSchema", True)
-    )
+    reader = spark.read.option("header", True).option("sep", sep)
     if trim_cells:
         reader = reader.option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-    return reader.csv(path)
+    text = reader.csv(path)
+    text = text.toDF(*(c.strip() for c in text.columns))
+    _require_columns(path, text.columns, schema)
+    rows = text.select(*(text[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields))
+    return rows.repartition(spark.sparkContext.defaultParallelism) if path.endswith(".gz") else rows

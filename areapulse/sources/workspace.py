@@ -90,6 +90,11 @@ class Workspace:
         """Workspace that outlives the application, so a stopped run can resume."""
         return cls(spark, f"{checkpoint_root(spark)}/areapulse/runs/{_digest(key + '|' + code_fingerprint())}")
 
+    @classmethod
+    def for_tables(cls, spark: SparkSession, location: str) -> "Workspace":
+        """Workspace for tables that later files from the same place are merged into."""
+        return cls(spark, f"{checkpoint_root(spark)}/areapulse/keyed/{_digest(location)}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

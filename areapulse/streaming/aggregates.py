@@ -22,10 +22,15 @@ from areapulse.sources.workspace import Workspace
 STREAM_FLOW_COUNTS = ["S000", "SE01", "SE02", "SE03"]
 
 
-def _stream(spark: SparkSession, study: Study, name: str, files_per_batch: int) -> DataFrame:
-    """Stream the files of source ``name``: a folder of part files, or a single file."""
+def _stream(spark: SparkSession, study: Study, name: str, files_per_batch: int | None) -> DataFrame:
+    """Stream the files of source ``name``: a folder of part files, or a single file.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
     path = study.sources.path(name)
-    reader = spark.readStream.schema(SOURCES[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SOURCES[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,12 +65,12 @@ def _study(spark: SparkSession, source_dir: str, output_dir: str | None, kind: s
     if output_dir:
         study.workspace = Workspace(spark, output_dir)
     else:
-        study.workspace = Workspace.for_run(spark, f"{kind}|{study.sources.fingerprint}")
+        study.workspace = Workspace.for_run(spark, f"{kind}|{study.sources.location}")
     return study
 
 
 def flows_stream_area_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                              files_per_batch: int = 1) -> DataFrame:
+                              files_per_batch: int | None = None) -> DataFrame:
     """Area-pair flow sums (S000, SE01-SE03, low-income jobs) maintained as flow files arrive."""
     study = _study(spark, source_dir, output_dir, "flows_stream")
     flows = _stream(spark, study, "block_flows", files_per_batch)
@@ -74,7 +79,7 @@ def flows_stream_area_summary(spark: SparkSession, source_dir: str, output_dir:
 
 
 def series_stream_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int | None = None) -> DataFrame:
     """Monthly strict means of the four labour measures per area, maintained as series files arrive.
 
     Rows arriving late for an earlier month update that month: the state holds
