@@ -299,43 +299,40 @@ def top5_destinations_all_areas(spark: SparkSession, source_dir: str) -> DataFra
     return top.select("h_muni_id", "h_muni_name", "pos", "w_muni_id", "w_muni_name", "S000", "lowinc_jobs")
 
 
+def inflow(summary: DataFrame) -> DataFrame:
+    """Per work area, from the area-pair sums: jobs, low-income share, home areas and jobs of its own residents."""
+    internal = F.when(F.col("h_muni_id") == F.col("w_muni_id"), F.col("S000")).otherwise(0)
+    return summary.groupBy("w_muni_id", "w_muni_name").agg(
+        strict_sum("S000").alias("jobs"), strict_sum("lowinc_jobs").alias("lowinc_jobs"),
+        ratio(strict_sum("lowinc_jobs"), strict_sum("S000")).alias("lowinc_share"),
+        F.count_distinct("h_muni_id").alias("home_areas"), strict_sum(internal).alias("internal_jobs"),
+    )
+
+
+def self_containment(summary: DataFrame) -> DataFrame:
+    """Per home area, from the area-pair sums: its workers and the share of them who work where they live."""
+    local = lambda jobs: strict_sum(F.when(F.col("w_muni_id") == F.col("h_muni_id"), F.col(jobs)).otherwise(0))
+    return summary.where(F.col("h_muni_id").isNotNull()).groupBy("h_muni_id").agg(
+        F.max("h_muni_name").alias("h_muni_name"), strict_sum("S000").alias("workers"), local("S000").alias("local"),
+        ratio(local("S000"), strict_sum("S000")).alias("local_share"),
+        ratio(local("lowinc_jobs"), strict_sum("lowinc_jobs")).alias("lowinc_local_share"),
+    )
+
+
 def work_area_inflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jobs located in each work area, low-income share, home areas drawn from and internal jobs."""
-    study = Study(spark, source_dir)
-    flows = annotate_flows(study.read("block_flows"), study.crosswalk())
-    lowinc = F.col("SE01") + F.col("SE02")
-    out = flows.groupBy("w_muni_id", "w_muni_name").agg(
-        F.sum("S000").alias("jobs"),
-        F.sum(lowinc).alias("lowinc_jobs"),
-        F.count_distinct("h_muni_id").alias("home_areas"),
-        F.coalesce(F.sum(F.when(F.col("h_muni_id") == F.col("w_muni_id"), F.col("S000"))), F.lit(0)).alias("internal_jobs"),
-    )
-    return out.select("w_muni_id", "w_muni_name", "jobs", "lowinc_jobs", ratio("lowinc_jobs", "jobs").alias("lowinc_share"),
-                      "home_areas", "internal_jobs")
+    return inflow(Study(spark, source_dir).flow_area_summary())
 
 
 def commute_self_containment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each home area's workers (and low-income workers) who work in their own area."""
-    study = Study(spark, source_dir)
-    flows = annotate_flows(study.read("block_flows"), study.crosswalk()).where(F.col("h_muni_id").isNotNull())
-    local = F.col("w_muni_id") == F.col("h_muni_id")
-    lowinc = F.col("SE01") + F.col("SE02")
-    out = flows.groupBy("h_muni_id").agg(
-        F.max("h_muni_name").alias("h_muni_name"),
-        F.sum("S000").alias("workers"),
-        F.coalesce(F.sum(F.when(local, F.col("S000"))), F.lit(0)).alias("local"),
-        F.sum(lowinc).alias("__lw"),
-        F.coalesce(F.sum(F.when(local, lowinc)), F.lit(0)).alias("__ll"),
-    )
-    return out.select("h_muni_id", "h_muni_name", "workers", "local", ratio("local", "workers").alias("local_share"),
-                      ratio("__ll", "__lw").alias("lowinc_local_share"))
+    return self_containment(Study(spark, source_dir).flow_area_summary())
 
 
 def jobs_housing_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Jobs located in each dimension area against workers residing there."""
     study = Study(spark, source_dir)
-    jobs = (annotate_flows(study.read("block_flows"), study.crosswalk())
-            .groupBy("w_muni_id").agg(F.sum("S000").alias("jobs_here")))
+    jobs = study.flow_area_summary().groupBy("w_muni_id").agg(F.sum("S000").alias("jobs_here"))
     workers = (annotate_residence(study.read("block_residence"), study.crosswalk())
                .groupBy("muni_id").agg(F.sum("C000").alias("workers_here")))
     dim = study.area_dimension().select("muni_id", "muni_name")
