@@ -3,8 +3,8 @@
 * Name and id keys match NULL to NULL where the index joins tables of areas
   (an unnamed area in one table meets the unnamed area of the next).
 * A full join merges the two key columns into one.
-* Dimension tables are broadcast only after their row count is checked against
-  a bound; above it the join is left to Spark's shuffle joins (and AQE).
+* Dimension tables are broadcast only after their rows and bytes are checked
+  against bounds; above them the join is left to Spark's shuffle joins (and AQE).
 """
 
 from __future__ import annotations
@@ -14,61 +14,53 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest dimension (rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
-#: Largest total size of a variable-length payload column (outlines) that is broadcast.
-BROADCAST_MAX_PAYLOAD_BYTES = 256 * 1024 * 1024
+#: Largest size of its values, outlines and other text included.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+#: What a row takes for each column beside the text or bytes that it points to.
+CELL_BYTES = 16
 
+_MEASURED: dict[tuple, tuple[int, int]] = {}
 
-_SIZE_CHECKS: dict[tuple[str, int, int, str | None], bool] = {}
 
+def measured(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and the bytes that they take in memory, from one aggregation over all partitions.
 
-def fits_broadcast(
-    df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    payload_col: str | None = None,
-    max_payload_bytes: int = BROADCAST_MAX_PAYLOAD_BYTES,
-) -> bool:
-    """Whether ``df`` is within the broadcast bounds.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays bounded even
-    when the table turns out to be large.  With ``payload_col`` (for example
-    WKB outlines of thousands of bytes each) the summed byte length of that
-    column must also stay under ``max_payload_bytes``.  The answer is kept per
-    query plan for the session: it only steers the join strategy, never the
-    result, so a stale answer cannot change any output.
+    The answer is kept for the query plan and the files that it reads.  Files
+    written by Spark have names of their own, so a table written again is
+    measured again.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, payload_col)
-    if key not in _SIZE_CHECKS:
-        head = df.limit(max_rows + 1)
-        if payload_col is None:
-            fits = head.count() <= max_rows
-        else:
-            row = head.agg(F.count(F.lit(1)), F.sum(F.octet_length(payload_col))).first()
-            fits = row[0] <= max_rows and (row[1] or 0) <= max_payload_bytes
-        _SIZE_CHECKS[key] = fits
-    return _SIZE_CHECKS[key]
-
-
-def broadcast_if_small(
-    df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    payload_col: str | None = None,
-    max_payload_bytes: int = BROADCAST_MAX_PAYLOAD_BYTES,
-) -> DataFrame:
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), frozenset(df.inputFiles()))
+    if key not in _MEASURED:
+        texts = [F.octet_length(f.name) for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+        size = reduce(lambda a, b: a + F.coalesce(b, F.lit(0)), texts, F.lit(CELL_BYTES * len(df.columns)).cast("long"))
+        row = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+        _MEASURED[key] = row[0], row[1] or 0
+    return _MEASURED[key]
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``BROADCAST_MAX_BYTES`` bytes."""
+    rows, size = measured(df)
+    return rows <= max_rows and size <= BROADCAST_MAX_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``broadcast(df)`` when it is within the bounds (see ``fits_broadcast``), else ``df`` (shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows, payload_col, max_payload_bytes) else df
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def broadcast_within(df: DataFrame, source: DataFrame, payload_col: str | None = None) -> DataFrame:
+def broadcast_within(df: DataFrame, source: DataFrame) -> DataFrame:
     """Broadcast ``df`` when ``source`` passes the size check and ``df`` can be no larger than it.
 
     For tables reduced from ``source`` by projection, filter, distinct or
-    grouping on ``source``'s rows: their row count (and payload) is bounded by
-    ``source``'s, so the check of ``source`` covers them without another count.
+    grouping on ``source``'s rows: their size is bounded by ``source``'s, so
+    the check of ``source`` covers them without another count.
     """
-    return F.broadcast(df) if fits_broadcast(source, payload_col=payload_col) else df
+    return F.broadcast(df) if fits_broadcast(source) else df
 
 
 def _on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool):

@@ -29,11 +29,11 @@ class Study:
         self.workspace = workspace or Workspace.for_session(spark, self.sources.fingerprint)
         self._tables: dict[str, DataFrame] = {}
 
-    def _table(self, name: str, build, payload_col: str | None = None) -> DataFrame:
+    def _table(self, name: str, build) -> DataFrame:
         # Workspace tables are written once, so the DataFrame read back can be kept for this study.
         key = f"{self.workspace.root}/{name}"
         if key not in self._tables:
-            self._tables[key] = self.workspace.table(name, build, payload_col=payload_col)
+            self._tables[key] = self.workspace.table(name, build)
         return self._tables[key]
 
     def keyed_path(self, name: str) -> str:
@@ -63,7 +63,6 @@ class Study:
         return self._table(
             "boundary_dimension",
             lambda: build_boundary_dimension(self.read("area_boundary"), self.area_dimension()),
-            payload_col="geometry",
         )
 
     def series_clean(self) -> DataFrame:
@@ -88,4 +87,4 @@ class Study:
     def demographic_table(self) -> DataFrame:
         from areapulse.plans.index import build_demographic_table
 
-        return self._table("demographic_table", lambda: build_demographic_table(self), payload_col="geometry")
+        return self._table("demographic_table", lambda: build_demographic_table(self))

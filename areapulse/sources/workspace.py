@@ -72,6 +72,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Length of all files below ``path``."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(jpath).getLength()
+
+
 class Workspace:
     """A folder of named Parquet tables, each written at most once per workspace."""
 
@@ -104,29 +111,21 @@ class Workspace:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def table(
-        self,
-        name: str,
-        build: Callable[[], DataFrame],
-        partition_by: list[str] | None = None,
-        payload_col: str | None = None,
-    ) -> DataFrame:
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Return table ``name``, building and writing it first if it is not complete.
 
-        The table comes back with a broadcast hint when it passed the size
-        check of ``broadcast_if_small`` (rows, and bytes of ``payload_col``),
-        so every join that uses it as the small side decides the same way
-        without counting it again.
+        The table comes back with a broadcast hint when it passes the size
+        check of ``broadcast_if_small``, so every join that uses it as the
+        small side decides the same way.  Files longer than the bound settle
+        the matter without a read.
         """
-        from areapulse.operators.joins import broadcast_if_small
+        from areapulse.operators.joins import BROADCAST_MAX_BYTES, broadcast_if_small
 
         with _lock(self.path(name)):
             if not self.has(name):
-                writer = build().write.mode("overwrite")
-                if partition_by:
-                    writer = writer.partitionBy(*partition_by)
-                writer.parquet(self.path(name))
-        return broadcast_if_small(self.read(name), payload_col=payload_col)
+                build().write.mode("overwrite").parquet(self.path(name))
+        table = self.read(name)
+        return table if stored_bytes(self.spark, self.path(name)) > BROADCAST_MAX_BYTES else broadcast_if_small(table)
 
     def text_table(self, name: str, build: Callable[[], DataFrame], sep: str = ",") -> str:
         """Write ``name`` once as delimited text with a header; return its folder."""
