@@ -178,14 +178,12 @@ def flow_sample_destinations(spark: SparkSession, source_dir: str, home_area: st
 
 def _residence_latest(study: Study) -> DataFrame:
     table = KeyedTable(study.spark, study.keyed_path("residence_current"), ["h_geocode"])
-    table.merge(study.read("block_residence"), resolve=lambda df: latest_issue(df, ["h_geocode"], "createdate"))
-    return table.read()
+    return table.merge_files(study.sources, "block_residence", lambda df: latest_issue(df, ["h_geocode"], "createdate"))
 
 
 def _flows_latest(study: Study) -> DataFrame:
     table = KeyedTable(study.spark, study.keyed_path("flows_current"), FLOW_PAIR)
-    table.merge(study.read("block_flows"), resolve=lambda df: latest_issue(df, FLOW_PAIR, "createdate"))
-    return table.read()
+    return table.merge_files(study.sources, "block_flows", lambda df: latest_issue(df, FLOW_PAIR, "createdate"))
 
 
 def residence_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,20 +361,26 @@ def top_area_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return top.select("pos", "h_muni_id", "h_muni_name", "w_muni_id", "w_muni_name", "lowinc_jobs", "S000")
 
 
-def main_destination_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each home area's largest low-income destination and that destination's share of its low-income jobs.
+def main_destinations(summary: DataFrame) -> DataFrame:
+    """Per home area, from the area-pair sums: its largest low-income destination and that one's share.
 
     One aggregation per home area: ``min_by`` over an ordering key picks the
     top destination, so no per-area sort or second pass is needed.
     """
-    summary = Study(spark, source_dir).flow_area_summary().where(F.col("h_muni_id").isNotNull())
     order = F.struct(
         F.col("lowinc_jobs").isNull(), -F.col("lowinc_jobs"),
         F.col("w_muni_id").isNull(), F.col("w_muni_id"),
         F.col("w_muni_name").isNull(), F.col("w_muni_name"),
     )
     best = F.min_by(F.struct("w_muni_id", "w_muni_name", "lowinc_jobs"), order)
-    out = summary.groupBy("h_muni_id").agg(best.alias("__b"), F.sum("lowinc_jobs").alias("total_lowinc"))
+    out = summary.where(F.col("h_muni_id").isNotNull()).groupBy("h_muni_id").agg(
+        best.alias("__b"), F.sum("lowinc_jobs").alias("total_lowinc")
+    )
     return out.select("h_muni_id", F.col("__b.w_muni_id").alias("w_muni_id"), F.col("__b.w_muni_name").alias("w_muni_name"),
                       F.col("__b.lowinc_jobs").alias("lowinc_jobs"), "total_lowinc",
                       ratio("__b.lowinc_jobs", "total_lowinc").alias("share"))
+
+
+def main_destination_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each home area's largest low-income destination and that destination's share of its low-income jobs."""
+    return main_destinations(Study(spark, source_dir).flow_area_summary())

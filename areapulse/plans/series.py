@@ -298,8 +298,7 @@ def series_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
     study = Study(spark, source_dir)
     table = KeyedTable(spark, study.keyed_path("series_published"), ["series_id", "year", "period"])
-    table.merge(study.read("area_series"), resolve=DataFrame.distinct)
-    return latest_values(table.read())
+    return latest_values(table.merge_files(study.sources, "area_series", DataFrame.distinct))
 
 
 def series_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:

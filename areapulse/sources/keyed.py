@@ -5,16 +5,21 @@ numbered versions (``v00001``, ``v00002``, ...).  A merge reads the newest
 complete version, keeps the rows whose key is absent from the update, adds
 the update rows, and writes the result as the next version; a version counts
 only once its ``_SUCCESS`` marker exists, so a merge stopped half way leaves
-the previous version current.  Readers never see a partial merge.
+the previous version current.  Readers never see a partial merge.  A version's
+name ends in a digest of what was merged, so the same files are merged once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from areapulse.sources.workspace import path_exists
+from areapulse.sources.tables import SourceTables, file_stamps
+from areapulse.sources.workspace import code_fingerprint, digest, path_exists
+
+VERSION = re.compile(r"v(\d+)(?:-[0-9a-f]+)?")
 
 
 class KeyedTable:
@@ -23,36 +28,32 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _versions(self) -> list[int]:
+    def _versions(self) -> dict[int, str]:
+        """Folder names of the complete versions by number."""
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append(int(name[1:]))
-        return sorted(found)
+            return {}
+        names = [m for status in fs.listStatus(root) if (m := VERSION.fullmatch(status.getPath().getName()))]
+        return {int(m[1]): m[0] for m in names if path_exists(self.spark, f"{self.path}/{m[0]}/_SUCCESS")}
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        return max(self._versions(), default=None)
 
     def read(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"keyed table {self.path} has no complete version")
-        return self.spark.read.parquet(f"{self.path}/v{version:05d}")
+        return self.spark.read.parquet(f"{self.path}/{versions[max(versions)]}")
 
-    def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> int:
+    def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None, mark: str = "") -> int:
         """Merge ``updates`` and return the new version number.
 
         Without ``resolve`` the update rows replace all current rows of their
         keys.  With ``resolve`` the current and update rows are stacked and
         ``resolve`` decides which rows each key keeps (for example the latest
-        issue).
+        issue).  ``mark`` ends the name of the version's folder.
         """
         version = self.current_version()
         if version is None:
@@ -67,5 +68,16 @@ class KeyedTable:
                 kept = current.join(touched, cond, "left_anti")
                 merged = kept.unionByName(updates)
         nxt = (version or 0) + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{nxt:05d}")
+        merged.write.mode("overwrite").parquet(f"{self.path}/v{nxt:05d}{mark}")
         return nxt
+
+    def merge_files(self, sources: SourceTables, name: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge source ``name`` unless its files are in the table already; return the table.
+
+        ``resolve`` must give the same rows however often and in whatever order files come.
+        """
+        files = file_stamps(self.spark, sources.path(name))
+        mark = "-" + digest("|".join([*files, code_fingerprint()]))
+        if not any(folder.endswith(mark) for folder in self._versions().values()):
+            self.merge(sources.read(name), resolve, mark)
+        return self.read()

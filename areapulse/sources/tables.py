@@ -12,14 +12,16 @@ class SourceTables:
     """The raw sources of one study area, stored as ``<source_dir>/<name>.parquet``.
 
     ``paths`` may point single sources somewhere else (a folder of part files,
-    another file name).  Every read applies the declared schema, and a file
-    that lacks one of its columns is an error.
+    another file name), and so may session settings such as
+    ``areapulse.source.block_flows``.  Every read applies the declared schema,
+    and a file that lacks one of its columns is an error.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
-        self.paths = dict(paths or {})
+        settings = {name: spark.conf.get(f"areapulse.source.{name}", None) for name in SOURCES}
+        self.paths = {name: path for name, path in settings.items() if path} | dict(paths or {})
 
     def path(self, name: str) -> str:
         if name in self.paths:

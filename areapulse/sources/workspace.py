@@ -39,7 +39,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def _digest(text: str) -> str:
+def digest(text: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
@@ -90,17 +90,17 @@ class Workspace:
     def for_session(cls, spark: SparkSession, key: str) -> "Workspace":
         """Workspace private to this Spark application and these inputs."""
         app = spark.sparkContext.applicationId
-        return cls(spark, f"{checkpoint_root(spark)}/areapulse/session-{app}/{_digest(key)}")
+        return cls(spark, f"{checkpoint_root(spark)}/areapulse/session-{app}/{digest(key)}")
 
     @classmethod
     def for_run(cls, spark: SparkSession, key: str) -> "Workspace":
         """Workspace that outlives the application, so a stopped run can resume."""
-        return cls(spark, f"{checkpoint_root(spark)}/areapulse/runs/{_digest(key + '|' + code_fingerprint())}")
+        return cls(spark, f"{checkpoint_root(spark)}/areapulse/runs/{digest(key + '|' + code_fingerprint())}")
 
     @classmethod
     def for_tables(cls, spark: SparkSession, location: str) -> "Workspace":
         """Workspace for tables that later files from the same place are merged into."""
-        return cls(spark, f"{checkpoint_root(spark)}/areapulse/keyed/{_digest(location)}")
+        return cls(spark, f"{checkpoint_root(spark)}/areapulse/keyed/{digest(location)}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -9,10 +9,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from areapulse.__main__ import parameters
 from areapulse.operators.dedup import latest_issue
 from areapulse.plans import flows, runs, series
 from areapulse.sources.schemas import AREA_SERIES, BLOCK_RESIDENCE, CASE_COUNTS, SOURCES
-from areapulse.sources.tables import read_source_file
+from areapulse.sources.keyed import KeyedTable
+from areapulse.sources.tables import SourceTables, read_source_file
 
 
 def fresh() -> str:
@@ -97,3 +99,31 @@ def test_landing_reports_empty_sources(spark, sf0001):
     spark.createDataFrame([], SOURCES["travel_times"]).write.parquet(os.path.join(folder, "travel_times.parquet"))
     found = {r.source: r for r in runs.sources_landing(spark, folder).collect()}
     assert set(found) == set(SOURCES) and found["travel_times"].rows_read == 0
+
+
+def test_files_are_merged_once(spark):
+    folder = fresh()
+    rows = lambda *blocks: spark.createDataFrame([tuple({"h_geocode": b, "createdate": "20190101"}.get(f.name) for f in BLOCK_RESIDENCE.fields) for b in blocks], BLOCK_RESIDENCE)
+    write = lambda df: df.write.mode("overwrite").parquet(os.path.join(folder, "block_residence.parquet"))
+    table = KeyedTable(spark, os.path.join(folder, "keyed"), ["h_geocode"])
+    merge = lambda: table.merge_files(SourceTables(spark, folder), "block_residence", lambda df: latest_issue(df, ["h_geocode"], "createdate")).count()
+    write(rows("1", "2"))
+    assert (merge(), merge(), table.current_version()) == (2, 2, 1)
+    write(rows("2", "3"))
+    assert (merge(), merge(), table.current_version()) == (3, 3, 2)
+
+
+def test_command_line_parameters_take_declared_types():
+    assert parameters(series.volatility_window, ["start=2020-05-01"]) == {"start": dt.date(2020, 5, 1)}
+    assert parameters(flows.flow_sample_destinations, ["home_area=A=B"]) == {"home_area": "A=B"}
+    with pytest.raises(SystemExit, match="no parameter"):
+        parameters(flows.flow_area_summary, ["home_area=A"])
+
+
+def test_a_setting_points_one_source_elsewhere(spark):
+    spark.conf.set("areapulse.source.block_flows", "/elsewhere/flows.csv")
+    try:
+        sources = SourceTables(spark, "/data")
+        assert (sources.path("block_flows"), sources.path("block_xwalk")) == ("/elsewhere/flows.csv", "/data/block_xwalk.parquet")
+    finally:
+        spark.conf.unset("areapulse.source.block_flows")

@@ -59,8 +59,9 @@ def test_keyed_table_merge_replaces_keys(spark):
     assert table.merge(spark.createDataFrame([("b", 3), ("c", 4)], "k string, v int")) == 2
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 3), ("c", 4)]
     # A version without its completion marker is ignored.
-    os.makedirs(os.path.join(root, "t", "v00003"))
+    os.makedirs(os.path.join(root, "t", "v00003-ab"))
     assert table.current_version() == 2
+    assert table.merge(spark.createDataFrame([("d", 5)], "k string, v int")) == 3 and table.read().count() == 4
     shutil.rmtree(root)
 
 
