@@ -32,40 +32,51 @@ def normal_words(text: bytes | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Benchmark windows by width and hash, with a bit table that turns away most of what is not in it."""
+    """Benchmark windows by width: sorted hashes, each with its item and its place in that item's text."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
-        self.by_width: dict[int, dict[int, dict[bytes, set[str]]]] = {}
-        for item, text in items:
+        self.ids, self.texts = [item for item, _ in items], []
+        found: dict[int, list[tuple[np.ndarray, ...]]] = defaultdict(list)
+        for no, (_, text) in enumerate(items):
             words = normal_words(text and text.encode())
+            self.texts.append(b" ".join([*words, b""]))
             if words:
                 width = min(WIDTH, len(words))
-                windows = self.by_width.setdefault(width, defaultdict(lambda: defaultdict(set)))
-                for i, h in enumerate(window_hashes(word_hashes(words), width).tolist()):
-                    windows[h][b" ".join(words[i : i + width])].update([] if item is None else [item])
-        self.by_width = {w: {h: dict(x) for h, x in windows.items()} for w, windows in self.by_width.items()}
+                hashes = window_hashes(word_hashes(words), width)
+                places = np.cumsum([0, *(len(w) + 1 for w in words)])[: len(hashes)]
+                found[width].append((hashes, np.full(len(hashes), no), places))
+        self.by_width: dict[int, tuple[np.ndarray, ...]] = {}
+        for width, parts in found.items():
+            columns = [np.concatenate(x) for x in zip(*parts)]
+            order = np.argsort(columns[0])
+            self.by_width[width] = tuple(x[order] for x in columns)
 
     @cached_property
     def tables(self) -> dict[int, np.ndarray]:
+        """For each width, which leading bits occur among its hashes; turns away most windows at once."""
         out = {}
-        for width, windows in self.by_width.items():
+        for width, (hashes, _, _) in self.by_width.items():
             out[width] = np.zeros(1 << FILTER_BITS, bool)
-            out[width][np.fromiter(windows, np.uint64, len(windows)) >> np.uint64(64 - FILTER_BITS)] = True
+            out[width][hashes >> np.uint64(64 - FILTER_BITS)] = True
         return out
 
     def marks(self, text: bytes | None) -> tuple[int, list[tuple[int, int]], set[str]]:
         """Number of words, stretches of hit words (first, one past the last), and the items that occur."""
         words = normal_words(text)
         hashes, hit, items = word_hashes(words), np.zeros(len(words), bool), set()
-        for width, windows in self.by_width.items():
+        for width, (known, item, place) in self.by_width.items():
             rolled = window_hashes(hashes, width)
+            at = np.flatnonzero(self.tables[width][rolled >> np.uint64(64 - FILTER_BITS)])
+            first, last = (np.searchsorted(known, rolled[at], side) for side in ("left", "right"))
             starts = []
-            for i in np.flatnonzero(self.tables[width][rolled >> np.uint64(64 - FILTER_BITS)]).tolist():
-                if (own := windows.get(int(rolled[i]))) and (found := own.get(b" ".join(words[i : i + width]))) is not None:
+            for i, a, b in zip(*(x[first < last].tolist() for x in (at, first, last))):
+                window = b" ".join([*words[i : i + width], b""])
+                if same := [k for k, start in zip(item[a:b].tolist(), place[a:b].tolist()) if self.texts[k].startswith(window, start)]:
                     starts.append(i)
-                    items |= found
+                    items.update(self.ids[k] for k in same)
             if starts:
                 hit |= covered(np.array(starts), width, len(words))
+        items.discard(None)
         edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
         return len(words), list(zip(edges[::2].tolist(), edges[1::2].tolist())), items
 
