@@ -3,7 +3,8 @@
 A run writes every published output into one run folder.  Each output is a
 separate table whose completion is marked by Spark's ``_SUCCESS`` file; a rerun
 after a stop skips complete outputs and overwrites incomplete ones, so no
-output is duplicated or left half-written.  The run folder defaults to a
+output is duplicated or left half-written, and one that writes to a given
+folder also replaces outputs older than the newest source file.  The run folder defaults to a
 stable place under ``spark.checkpoint.dir`` keyed by the inputs, so simply
 calling the run again resumes it.
 """
@@ -49,7 +50,7 @@ def run_together(steps: Sequence[Callable[[], object]], threads: int | None = No
 def _run_study(spark: SparkSession, source_dir: str, output_dir: str | None, kind: str) -> Study:
     sources = SourceTables(spark, source_dir)
     workspace = (
-        Workspace(spark, output_dir) if output_dir
+        Workspace(spark, output_dir, since=sources.changed) if output_dir
         else Workspace.for_run(spark, f"{kind}|{sources.fingerprint}")
     )
     return Study(spark, source_dir, workspace=workspace)

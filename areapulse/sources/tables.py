@@ -48,6 +48,12 @@ class SourceTables:
         """Text that changes with the files of any source: their names, lengths and modification times."""
         return "|".join([self.location, *(f"{name}:{stamp}" for name in SOURCES for stamp in file_stamps(self.spark, self.path(name)))])
 
+    @property
+    def changed(self) -> int:
+        """When the newest file of any source was changed, in milliseconds; 0 without files."""
+        stamps = [stamp for name in SOURCES for stamp in file_stamps(self.spark, self.path(name))]
+        return max((int(stamp.rpartition("/")[2]) for stamp in stamps), default=0)
+
 
 def file_stamps(spark: SparkSession, path: str) -> list[str]:
     """Name, length and modification time of each file at or below ``path``; empty if there is none."""

@@ -65,11 +65,16 @@ def _lock(path: str) -> threading.Lock:
         return _LOCKS.setdefault(path, threading.Lock())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def modified(spark: SparkSession, path: str) -> int | None:
+    """When the file or folder ``path`` was last changed, in milliseconds; None if it is not there."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return modified(spark, path) is not None
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -80,10 +85,14 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 class Workspace:
-    """A folder of named Parquet tables, each written at most once per workspace."""
+    """A folder of named Parquet tables, each written at most once per workspace.
+
+    Tables finished before ``since`` (milliseconds) are out of date and written again.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, since: int = 0):
         self.spark = spark
+        self.since = since
         self.root = root.rstrip("/")
 
     @classmethod
@@ -106,7 +115,8 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        finished = modified(self.spark, f"{self.path(name)}/_SUCCESS")
+        return finished is not None and finished >= self.since
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -21,14 +21,15 @@ def fresh() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def test_full_run_notices_a_changed_source(spark, sf0001):
-    folder = fresh()
+@pytest.mark.parametrize("own_output", [False, True])
+def test_full_run_notices_a_changed_source(spark, sf0001, own_output):
+    folder, output = fresh(), fresh() if own_output else None
     for name in SOURCES:
         if name != "case_counts":
             os.symlink(os.path.join(sf0001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     cases, path = spark.read.parquet(os.path.join(sf0001, "case_counts.parquet")), os.path.join(folder, "case_counts.parquet")
     cases.write.parquet(path)
-    total = lambda: runs.index_full_run(spark, folder).agg(F.sum("covid_tot_cases")).first()[0]
+    total = lambda: runs.index_full_run(spark, folder, output).agg(F.sum("covid_tot_cases")).first()[0]
     before = total()
     cases.withColumn("covid_tot_cases", F.col("covid_tot_cases") * 1000).write.mode("overwrite").parquet(path)
     assert before and total() == 1000 * before
