@@ -75,43 +75,44 @@ def _beside(text: Column, span: Column, reach: int) -> Column:
     return F.transform(F.array_distinct(F.concat(F.slice(F.reverse(before), 1, reach), F.slice(after, 1, reach))), F.lower)
 
 
-def disclosing_terms(texts: DataFrame, near: DataFrame, *, threshold: float, min_texts: int) -> DataFrame:
+def disclosing_terms(texts: DataFrame, near: DataFrame, *, threshold: float) -> DataFrame:
     """(entity, term) pairs where the term discloses at least `threshold` of the entity's information.
 
-    `near` has a row for each document, entity and term beside it.  Counts are documents of the whole corpus; a pair
-    must occur in `min_texts` different texts, so a single text and its copies give nothing away.
+    `near` has a row for each document, entity and term beside it.  Counts are different texts of the whole corpus, so the
+    copies of a text count once, and a term that stands only beside a value seen once discloses it.
     """
-    total = F.lit(float(texts.count()))
+    total = F.lit(float(texts.select("content").distinct().count()))
     own = F.log(total / F.col("n_entity"))
     mutual = lambda n_term: F.log(total * F.col("n_both") / (n_term * F.col("n_entity")))
-    seen = lambda key: near.groupBy(key, "mark").count().groupBy(key).agg(F.count("*").alias(f"n_{key}"))
-    pairs = near.groupBy("entity", "term", "content").agg(F.count_distinct("mark").alias("n"))
-    pairs = pairs.groupBy("entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("texts")).where(F.col("texts") >= min_texts)
-    pairs = pairs.join(seen("entity"), "entity").join(seen("term"), "term").where(own > 0)
-    # A term stands in no fewer documents of the corpus than beside entities, so this drops no pair that could pass.
+    seen = lambda *key, name: near.groupBy(*key, "content").count().groupBy(*key).agg(F.count("*").alias(name))
+    pairs = seen("entity", "term", name="n_both").join(seen("entity", name="n_entity"), "entity").join(seen("term", name="n_term"), "term").where(own > 0)
+    # A term stands in no fewer texts of the corpus than beside entities, so this drops no pair that could pass.
     pairs = stored(pairs.where(mutual(F.col("n_term")) >= threshold * own).drop("n_term"), "pairs")
     slot = lambda term: F.pmod(F.xxhash64(term), F.lit(FILTER_VALUES)).cast("int")
     wanted = F.broadcast(pairs.select(slot("term").alias("slot")).distinct())  # at most FILTER_VALUES rows
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = words.join(wanted, slot("term") == F.col("slot"), "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    copies = stored(texts.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
+    words = texts.join(copies, "content", "left").select(share, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    n_term = words.join(wanted, slot("term") == F.col("slot"), "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
     return pairs.join(n_term, "term").where(mutual(F.col("n_term")) >= threshold * own).select("entity", "term")
 
 
-def private_spans(docs: DataFrame, *, id: Column, text: Column, reach: int = 3, threshold: float = 0.9, min_texts: int = 3) -> DataFrame:
+def private_spans(docs: DataFrame, *, id: Column, text: Column, reach: int = 3, threshold: float = 0.9) -> DataFrame:
     """(id, mark, base, terms) for each row of `docs`: spans of personal data, and of terms that disclose it.
 
     `mark` is a hash of id and text, for joins.  Missing texts are empty.  A term is a word of four characters or more.
     Its spans leave out what lies inside personal data.  Without any personal data there are no spans at all.
     """
     content = docs.select(id.alias("id"), F.xxhash64(id, text).alias("mark"), F.coalesce(text, F.lit("")).alias("text"))
+    content = content.withColumn("content", F.xxhash64("text"))
     base = content.withColumn("base", personal_data(F.col("text")))
     found = stored(base.withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "personal")
     holders = found.where("text is not null")
-    each = holders.select("mark", "text", F.explode("base").alias("span"))
+    each = holders.select("mark", "content", "text", F.explode("base").alias("span"))
     value = F.substring(F.col("text"), F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))
-    near = each.select("mark", F.xxhash64("text").alias("content"), F.xxhash64("span.kind", value).alias("entity"), F.explode(_beside(F.col("text"), F.col("span"), reach)).alias("term"))
+    near = each.select("mark", "content", F.xxhash64("span.kind", value).alias("entity"), F.explode(_beside(F.col("text"), F.col("span"), reach)).alias("term"))
     near = stored(near, "context")
-    told = near.join(disclosing_terms(content, near, threshold=threshold, min_texts=min_texts), ["entity", "term"])
+    told = near.join(disclosing_terms(content, near, threshold=threshold), ["entity", "term"])
     told = told.groupBy("mark").agg(F.collect_set("term").alias("told"))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("told", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     marked = holders.dropDuplicates(["mark"]).join(told, "mark").withColumn("pattern", pattern)

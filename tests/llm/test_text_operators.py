@@ -140,17 +140,24 @@ def test_personal_data_matches_plain_patterns(spark):
 
 
 def test_terms_that_disclose_an_entity_are_generalised(spark, empty):
-    # Invented people: "marbury" stands only beside one address, "write" beside all of them.
+    # Invented people: "marbury", "roof" and "someone1" each stand only beside one address, "write" beside all of them.
     texts = [f"please write to marbury at m.one@example.org about {w} matters" for w in ("roof", "garden", "tax", "water")]
     texts += [f"please write to someone{i} at p{i}@example.org today" for i in range(30)] + ["nothing about such matters"] * 30 + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     out = {r.doc_id: r.text for r in privacy.sanitised(docs).collect()}
-    assert out[0] == "please write to [TERM] at [EMAIL] about roof matters"
-    assert out[5] == "please write to someone1 at [EMAIL] today"
+    assert out[0] == "please write to [TERM] at [EMAIL] about [TERM] matters"
+    assert out[5] == "please write to [TERM] at [EMAIL] today"
     assert out[40] == "nothing about such matters" and out[64] is None and out[65] == ""
     assert privacy.sanitised(empty).count() == 0
 
 
+def test_terms_beside_a_value_seen_once_are_marked(spark):
+    # Invented people.  Copies of a text count once, so they hide nothing.
+    texts = ["call marbury at +1 (555) 010-9999 today"] * 5 + [f"call number{i} today" for i in range(30)]
+    out = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {out[i] for i in range(5)} == {"call [TERM] at [PHONE] today"} and out[7] == texts[7]
+
+
 def test_quality_statistics_and_rules(spark, docs, rows, empty):
     for r in docs.select("text", quality.text_statistics(F.col("text")).alias("s")).collect():
         text = r.text or ""
