@@ -1,16 +1,16 @@
 """Personal data in texts, and the words around it that would give it away.
 
-Patterns find mail addresses, IP addresses, card and phone numbers.  What stands beside them may reveal them as well:
-from corpus-wide counts each nearby term gets the share of an entity's information that it discloses, its pointwise
-mutual information over the entity's own.  Terms above a threshold are marked throughout the document and can be
-generalised with the rest.  All of it is DataFrame expressions.
+Patterns find mail addresses, IP addresses, card and phone numbers.  Other words of the same text may reveal them as
+well: from corpus-wide counts each term gets the share of an entity's information that it discloses, its pointwise
+mutual information over the entity's own.  Terms above a threshold are marked in every text that holds the entity,
+wherever they stand, and can be generalised with the rest.  All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from areapulse.llm.common import read_table, stored
@@ -24,8 +24,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}[\p{L}\p{N}]{3,}"
-CONTEXT_CHARS = 200
-FILTER_VALUES = 1 << 18
 SPAN = "struct<start: int, kind_no: int, end: int, kind: string>"
 
 
@@ -67,37 +65,46 @@ def personal_data(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def _beside(text: Column, span: Column, reach: int) -> Column:
-    """The `reach` terms before and after a span, in lower case."""
-    first = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-    before = F.regexp_extract_all(F.substring(text, first + 1, span["start"] - first), F.lit(TERM), F.lit(0))
-    after = F.regexp_extract_all(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS)), F.lit(TERM), F.lit(0))
-    return F.transform(F.array_distinct(F.concat(F.slice(F.reverse(before), 1, reach), F.slice(after, 1, reach))), F.lower)
+def _placed_terms(texts: DataFrame) -> DataFrame:
+    """(content, term, places): the terms of each text, hashed in lower case, with start and end of all their places."""
+    gaps, found = F.split("text", F.lit(TERM)), F.regexp_extract_all("text", F.lit(TERM), F.lit(0))
+    steps = F.zip_with(gaps, found, lambda gap, match: F.struct((F.length(gap) + F.length(match)).alias("step"), F.length(match).alias("n"), F.xxhash64(F.lower(match)).alias("term")))
+    each = texts.select("content", F.posexplode(steps).alias("at", "x")).where("x.n is not null")
+    end = F.sum("x.step").over(Window.partitionBy("content").orderBy("at")).cast("int")
+    each = each.select("content", "x.term", end.alias("end"), F.col("x.n").alias("n"))
+    return each.groupBy("content", "term").agg(F.collect_list(F.struct((F.col("end") - F.col("n")).alias("start"), "end")).alias("places"))
 
 
-def disclosing_terms(texts: DataFrame, near: DataFrame, *, threshold: float) -> DataFrame:
-    """(entity, term) pairs where the term discloses at least `threshold` of the entity's information.
+def _text_counts(texts: DataFrame) -> DataFrame:
+    """(term, n_term): in how many different texts each term stands."""
+    copies = stored(texts.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    terms = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), lambda x: F.xxhash64(F.lower(x))))
+    share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
+    return texts.join(copies, "content", "left").select(share, F.explode(terms).alias("term")).groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
+
 
-    `near` has a row for each document, entity and term beside it.  Counts are different texts of the whole corpus, so the
-    copies of a text count once, and a term that stands only beside a value seen once discloses it.
+def disclosing_terms(texts: DataFrame, values: DataFrame, terms: DataFrame, *, threshold: float) -> DataFrame:
+    """(content, places) of the terms that disclose at least `threshold` of the information of an entity in their text.
+
+    `values` has a row for each text and entity in it, `terms` one for each of these texts and term.  Counts are
+    different texts of the whole corpus, so the copies of a text count once, and a term that stands only in the one text
+    with a value discloses it.
     """
     total = F.lit(float(texts.select("content").distinct().count()))
+    # Entities that stand in the same texts have the same terms: they count as one, so a long list of values costs no more.
+    alike = values.groupBy("entity").agg(F.count("*").alias("n_entity"), F.bit_xor("content").alias("held"))
+    owners = values.join(alike, "entity").select("content", "n_entity", F.xxhash64("n_entity", "held").alias("owner")).distinct()
     own = F.log(total / F.col("n_entity"))
-    mutual = lambda n_term: F.log(total * F.col("n_both") / (n_term * F.col("n_entity")))
-    seen = lambda *key, name: near.groupBy(*key, "content").count().groupBy(*key).agg(F.count("*").alias(name))
-    pairs = seen("entity", "term", name="n_both").join(seen("entity", name="n_entity"), "entity").join(seen("term", name="n_term"), "term").where(own > 0)
-    # A term stands in no fewer texts of the corpus than beside entities, so this drops no pair that could pass.
-    pairs = stored(pairs.where(mutual(F.col("n_term")) >= threshold * own).drop("n_term"), "pairs")
-    slot = lambda term: F.pmod(F.xxhash64(term), F.lit(FILTER_VALUES)).cast("int")
-    wanted = F.broadcast(pairs.select(slot("term").alias("slot")).distinct())  # at most FILTER_VALUES rows
-    copies = stored(texts.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
-    share = (1 / F.coalesce("copies", F.lit(1))).alias("share")
-    words = texts.join(copies, "content", "left").select(share, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_term = words.join(wanted, slot("term") == F.col("slot"), "left_semi").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
-    return pairs.join(n_term, "term").where(mutual(F.col("n_term")) >= threshold * own).select("entity", "term")
+    passes = lambda n_both: F.log(total * n_both / (F.col("n_term") * F.col("n_entity"))) >= threshold * own
+    # No pair stands in more texts than its entity, so this drops none that could pass.
+    most = owners.agg(F.max(F.pow("n_entity", F.lit(threshold)) * F.pow(total, F.lit(1 - threshold)))).first()[0] or 0.0
+    rare = _text_counts(texts).where(F.col("n_term") <= most + 1)
+    pairs = stored(terms.join(rare, "term").join(owners, "content").where((own > 0) & passes(F.col("n_entity"))), "pairs")
+    told = pairs.groupBy("owner", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both")).where(passes(F.col("n_both")))
+    return pairs.join(told.select("owner", "term"), ["owner", "term"], "left_semi").select("content", "places")
 
 
-def private_spans(docs: DataFrame, *, id: Column, text: Column, reach: int = 3, threshold: float = 0.9) -> DataFrame:
+def private_spans(docs: DataFrame, *, id: Column, text: Column, threshold: float = 0.9) -> DataFrame:
     """(id, mark, base, terms) for each row of `docs`: spans of personal data, and of terms that disclose it.
 
     `mark` is a hash of id and text, for joins.  Missing texts are empty.  A term is a word of four characters or more.
@@ -107,19 +114,15 @@ def private_spans(docs: DataFrame, *, id: Column, text: Column, reach: int = 3,
     content = content.withColumn("content", F.xxhash64("text"))
     base = content.withColumn("base", personal_data(F.col("text")))
     found = stored(base.withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "personal")
-    holders = found.where("text is not null")
-    each = holders.select("mark", "content", "text", F.explode("base").alias("span"))
+    holders = found.where("text is not null").select("content", "text", "base").dropDuplicates(["content"])
     value = F.substring(F.col("text"), F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))
-    near = each.select("mark", "content", F.xxhash64("span.kind", value).alias("entity"), F.explode(_beside(F.col("text"), F.col("span"), reach)).alias("term"))
-    near = stored(near, "context")
-    told = near.join(disclosing_terms(content, near, threshold=threshold), ["entity", "term"])
-    told = told.groupBy("mark").agg(F.collect_set("term").alias("told"))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("told", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    marked = holders.dropDuplicates(["mark"]).join(told, "mark").withColumn("pattern", pattern)
-    spans = _spans(F.col("text"), F.col("pattern"), "term", len(PATTERNS), lambda m: F.lit(True))
-    clear = F.filter(spans, lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    marked = marked.select("mark", clear.alias("terms"))
-    return found.join(marked, "mark", "left").select("id", "mark", "base", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms"))
+    values = holders.select("content", "text", F.explode("base").alias("span")).select("content", F.xxhash64("span.kind", value).alias("entity"))
+    told = disclosing_terms(content, stored(values.distinct(), "values"), _placed_terms(holders), threshold=threshold)
+    span = lambda x: F.struct(x["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), x["end"].alias("end"), F.lit("term").alias("kind"))
+    told = told.groupBy("content").agg(F.transform(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))), span).alias("told"))
+    told = stored(told, "told")
+    clear = F.filter("told", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    return found.join(told, "content", "left").select("id", "mark", "base", F.coalesce(clear, F.array()).cast(f"array<{SPAN}>").alias("terms"))
 
 
 def generalised(text: Column, spans: Column) -> Column:

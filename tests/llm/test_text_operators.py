@@ -158,6 +158,14 @@ def test_terms_beside_a_value_seen_once_are_marked(spark):
     assert {out[i] for i in range(5)} == {"call [TERM] at [PHONE] today"} and out[7] == texts[7]
 
 
+def test_terms_far_from_a_value_are_marked(spark):
+    # Invented people: the name stands in the greeting and in the signature, far from the address.
+    filler = "some plain words that everybody uses each day " * 20
+    texts = [f"Dear Marbury, {filler}mail m.one@example.org {filler}Yours, MARBURY"] + [f"Dear reader, {filler}mail Yours {i}" for i in range(30)]
+    out = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert out[0] == f"Dear [TERM], {filler}mail [EMAIL] {filler}Yours, [TERM]" and out[7] == texts[7]
+
+
 def test_quality_statistics_and_rules(spark, docs, rows, empty):
     for r in docs.select("text", quality.text_statistics(F.col("text")).alias("s")).collect():
         text = r.text or ""
