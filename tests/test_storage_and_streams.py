@@ -7,6 +7,7 @@ import shutil
 import struct
 import tempfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from areapulse.functions.geometry import wkb_to_wkt, wkb_to_wkt_value
@@ -148,6 +149,32 @@ def test_flow_stream_restart_matches_batch(spark, sf0001):
     shutil.rmtree(work)
 
 
+def test_streams_start_anew_when_a_source_was_rewritten(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = os.path.join(work, "in"), os.path.join(work, "out")
+    shutil.copytree(sf0001, src)
+
+    def rewrite(name, change):
+        path = os.path.join(src, f"{name}.parquet")
+        table = pq.read_table(path)
+        pq.write_table(change(table), path)
+
+    def check(stream, batch, cols):
+        got = [r.asDict() for r in stream(spark, src, out).collect()]
+        assert rows_of(cols, got) == rows_of(cols, [r.asDict() for r in batch(spark, src).collect()])
+
+    flow_cols = flows.FLOW_KEYS + ["S000", "SE01", "SE02", "SE03", "lowinc_jobs"]
+    rewrite("block_flows", lambda t: t.slice(0, t.num_rows // 2))
+    check(aggregates.flows_stream_area_summary, flows.flow_area_summary, flow_cols)
+    rewrite("block_flows", lambda t: pq.read_table(os.path.join(sf0001, "block_flows.parquet")))
+    check(aggregates.flows_stream_area_summary, flows.flow_area_summary, flow_cols)
+    rewrite("block_xwalk", lambda t: t.slice(0, t.num_rows // 2))
+    check(aggregates.flows_stream_area_summary, flows.flow_area_summary, flow_cols)
+    check(aggregates.flows_stream_area_summary, flows.flow_area_summary, flow_cols)
+    assert len([f for f in os.listdir(out) if "_state-" in f]) == 3
+    shutil.rmtree(work)
+
+
 def test_series_stream_matches_batch(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     got = aggregates.series_stream_monthly(spark, sf0001, out)
