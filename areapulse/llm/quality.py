@@ -2,7 +2,7 @@
 
 Statistics come from one pass over each whole text.  Sequential covering learns the list: a rule is grown one
 threshold at a time on two thirds of the labelled rows, pruned on the rest, and kept while it is precise enough
-there; the rows that it covers are set aside before the next rule is grown.  The result is an ordered conditional
+there; the rows that it covers are set aside before the next rule is grown, until no precise rule is left.  The result is an ordered conditional
 expression that Spark evaluates.
 """
 
@@ -103,20 +103,29 @@ def _covers(rule: Rule, table: dict[str, np.ndarray], n: int) -> np.ndarray:
     return out
 
 
-def _grown(table: dict[str, np.ndarray], bad: np.ndarray, cuts: dict[str, np.ndarray], most: int) -> Rule:
-    """Add the threshold with the highest information gain until the rule covers no good row."""
+def _best(name: str, values: np.ndarray, bad: np.ndarray, barred: set[tuple[str, bool]]) -> tuple[float, Condition | None]:
+    """The condition on one feature with the highest information gain, of all thresholds between two different values."""
+    order = np.argsort(values, kind="stable")
+    values, hits = values[order], np.cumsum(bad[order])
+    at = np.flatnonzero(values[:-1] < values[1:])
+    best, gain = None, 1e-9
+    for above in (False, True):
+        if (name, above) in barred or not len(at):
+            continue
+        hit, n = (hits[-1] - hits[at], len(values) - 1 - at) if above else (hits[at], at + 1)
+        gains = hit * (np.log2(np.maximum(hit, 1) / n) - np.log2(hits[-1] / len(values)))
+        if gains[i := int(gains.argmax())] > gain:
+            best, gain = Condition(name, above, float(values[at[i]])), float(gains[i])
+    return gain, best
+
+
+def _grown(table: dict[str, np.ndarray], bad: np.ndarray, most: int, barred: set[tuple[str, bool]]) -> Rule:
+    """Add the threshold with the highest information gain until the rule covers no good row; it may not begin with one of `barred`."""
     rule: Rule = ()
     inside = np.ones(len(bad), bool)
-    while len(rule) < most and (inside & ~bad).any():
-        p, n = (inside & bad).sum(), inside.sum()
-        best, gain = None, 1e-9
-        for name, values in table.items():
-            for cut in cuts[name]:
-                for above in (False, True):
-                    c = Condition(name, above, float(cut))
-                    now = inside & c.holds(values)
-                    if (hit := (now & bad).sum()) and (g := hit * (np.log2(hit / now.sum()) - np.log2(p / n))) > gain:
-                        best, gain = c, g
+    while len(rule) < most and (inside & bad).any() and (inside & ~bad).any():
+        found = [_best(name, values[inside], bad[inside], set() if rule else barred) for name, values in table.items()]
+        best = max(found, key=lambda x: (x[1] is not None, x[0]))[1]
         if best is None:
             break
         rule += (best,)
@@ -124,6 +133,14 @@ def _grown(table: dict[str, np.ndarray], bad: np.ndarray, cuts: dict[str, np.nda
     return rule
 
 
+def _by_chance(hit: int, n: int, share: float) -> float:
+    """Upper bound of the chance that at least `hit` of `n` rows are bad if the given share of all rows is."""
+    p = hit / max(1, n)
+    if p <= share:
+        return 1.0
+    return float(np.exp(-n * (p * np.log(p / share) + ((1 - p) * np.log((1 - p) / (1 - share)) if p < 1 else 0.0))))
+
+
 def _centred(rule: Rule, table: dict[str, np.ndarray]) -> Rule:
     """The rule with each threshold half way between the rows that it covers and the nearest that it leaves."""
     out = []
@@ -138,24 +155,25 @@ def _centred(rule: Rule, table: dict[str, np.ndarray]) -> Rule:
 
 
 def learn_rules(
-    table: dict[str, np.ndarray], bad: np.ndarray, *, max_rules: int = 12, max_conditions: int = 4, min_precision: float = 0.95, n_cuts: int = 48
+    table: dict[str, np.ndarray], bad: np.ndarray, *, max_conditions: int = 4, min_precision: float = 0.95, max_chance: float = 1e-4
 ) -> list[Rule]:
     """An ordered list of rules that cover the bad rows.
 
     Every third row is held back for pruning.  A rule joins the list only if at least `min_precision` of the held-back
-    rows that it covers are bad, so that good documents stay; a rule that fails this is passed over.  No labels, or no
-    bad ones: no rules.
+    rows that it covers are bad, and are so by chance in at most `max_chance` of cases, so that good documents stay.
+    After a rule that fails this, the next one must begin with another feature or direction; the search ends when none
+    is left.  No labels, or no bad ones: no rules.
     """
     rules: list[Rule] = []
     keep, grown = np.ones(len(bad), bool), np.arange(len(bad)) % 3 != 2
-    held = ~grown
-    cuts = {k: np.unique(np.quantile(v, np.linspace(0, 1, n_cuts + 1)[:-1])) if len(v) else v for k, v in table.items()}
     part = lambda rows: {k: v[rows] for k, v in table.items()}
-    for _ in range(max_rules):
-        if not (grown & bad).any():
+    barred: set[tuple[str, bool]] = set()
+    while (keep & grown & bad).any():
+        learned, rows = keep & grown, keep & ~grown
+        rule = _grown(part(learned), bad[learned], max_conditions, barred)
+        if not rule:
             break
-        rule, rows = _grown(part(grown), bad[grown], cuts, max_conditions), keep & held
-        judged, truth = part(rows), bad[rows]
+        first, judged, truth = (rule[0].feature, rule[0].above), part(rows), bad[rows]
 
         def worth(r: Rule) -> float:
             inside = _covers(r, judged, len(truth))
@@ -163,14 +181,15 @@ def learn_rules(
 
         while len(rule) > 1 and worth(rule[:-1]) >= worth(rule):
             rule = rule[:-1]
-        if not rule:
-            break
-        rule = _centred(rule, part(grown))
-        covers, inside = _covers(rule, table, len(bad)), _covers(rule, judged, len(truth))
-        grown &= ~covers
-        if (inside & truth).sum() >= min_precision * max(1, inside.sum()):
+        rule = _centred(rule, part(learned))
+        inside = _covers(rule, judged, len(truth))
+        hit, n = int((inside & truth).sum()), int(inside.sum())
+        if n and hit >= min_precision * n and _by_chance(hit, n, truth.mean()) <= max_chance:
             rules.append(rule)
-            keep &= ~covers
+            keep &= ~_covers(rule, table, len(bad))
+            barred = set()
+        else:
+            barred.add(first)
     return rules
 
 

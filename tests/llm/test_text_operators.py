@@ -187,6 +187,16 @@ def test_quality_statistics_and_rules(spark, docs, rows, empty):
     assert quality.keep_good(empty, labels).count() == 0
 
 
+def test_rare_kinds_of_bad_rows_get_a_rule():
+    # One kind is a hundredth of the rows and differs in one number only; a fifth of the others is bad without a pattern.
+    rng = np.random.default_rng(5)
+    table = {"a": rng.random(12_000), "b": rng.random(12_000)}
+    rare = table["a"] > 0.99
+    rules = quality.learn_rules(table, rare | (rng.random(12_000) < 0.2))
+    caught = np.any([np.all([c.holds(table[c.feature]) for c in rule], axis=0) for rule in rules], axis=0)
+    assert (caught & rare).sum() > 0.95 * rare.sum() and (caught & ~rare).sum() < 0.001 * len(rare)
+
+
 def test_language_models(spark, empty):
     english, german = "the quick brown fox jumps over the lazy dog near the river", "der schnelle braune fuchs springt über den faulen hund am fluss"
     mixed = lambda t, i: " ".join(sorted(t.split(), key=lambda w: xxhash.xxh64_intdigest(w, i)))
