@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for names that are URLs
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b(?:.*?</\1\s*>|.*\Z)", re.S | re.I)
+#: A head ends at its end tag, which may be left out, or at the first thing that cannot stand in a head.
+HEAD = r"<head\b[^>]*>(?:\s|<!--.*?-->|<(title|script|style|noscript|template|noframes)\b.*?</\2\s*>|<(?:meta|link|base|basefont|bgsound)\b[^>]*>)*+"
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b(?:.*?</\1\s*>|.*\Z)|" + HEAD, re.S | re.I)
 BREAK = re.compile(r"<(?:/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre|form|dl|dt|dd|title)\b[^>]*|br\b[^>]*|hr\b[^>]*)>", re.I)
 TAG = re.compile(r"<[a-z/!?][^>]*>", re.I)
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)

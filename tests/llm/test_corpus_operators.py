@@ -88,6 +88,12 @@ def response(body: bytes, kind: str = "text/html; charset=latin-1") -> bytes:
     return head.encode() + http + b"\r\n\r\n"
 
 
+def test_head_without_end_tag_hides_no_text():
+    for start in ("<body>", "<p>", "Some "):
+        assert warc.plain_text(f"<html><head><title>A</title><meta charset=utf-8><style>p {{}}</style>\n{start}text<p>more").split() == f"{start if start == 'Some ' else ''}text more".split()
+    assert warc.plain_text("<head><title>A</title><script>x</script></head><body>text") == "text"
+
+
 def test_archive_records_link_back(spark):
     page = "<head><title>A &amp; b</title><script>x<p></script></head><p>caf\xe9 <b>bar</b><br>2 &lt; 3<a href='../c'>next</a><!-- no".encode("latin-1")
     rows = [(1, response(page)), (2, response(b"plain", "text/plain")), (3, response(b"\x00", "image/png")), (4, b"junk"), (5, None), (6, b""), (1, response(page))]
