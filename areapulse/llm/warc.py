@@ -10,6 +10,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -27,6 +28,8 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
+CHUNK = re.compile(rb"([0-9a-f]+)[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+
 FIELDS = ("record_type", "record_id", "refers_to", "target_uri", "payload_digest", "block_digest")
 
 
@@ -43,6 +46,55 @@ def plain_text(page: str) -> str:
     return "\n".join(line for x in text.split("\n") if (line := " ".join(x.split())))
 
 
+def _unchunked(body: bytes) -> bytes | None:
+    """The joined chunks; a body that is not in chunks (any more) as it is, None if the chunks are damaged."""
+    parts, at = [], 0
+    while at < len(body):
+        size = CHUNK.match(body, at)
+        end = size.end() + int(size[1], 16) if size else 0
+        if not size or body[end : end + 2] not in (b"\r\n", b"\r", b"") and int(size[1], 16):
+            return None if parts else body
+        if end == size.end():
+            break
+        parts.append(body[size.end() : end])
+        at = end + 2
+    return b"".join(parts)
+
+
+def _inflated(body: bytes, wbits: int) -> bytes:
+    """All compressed members, as far as the record holds them."""
+    parts = []
+    while body:
+        member = zlib.decompressobj(wbits)
+        parts.append(member.decompress(body) + member.flush())
+        body = member.unused_data if wbits > 15 and member.unused_data[:2] == b"\x1f\x8b" else b""
+    return b"".join(parts)
+
+
+def _uncoded(payload: bytes, sent: list[tuple[str, str]]) -> bytes | None:
+    """The payload without transfer and content encodings; None if one of them cannot be undone.
+
+    Some crawlers undo an encoding but keep its header: a body that does not begin as the encoding does is taken as it is.
+    """
+    named = lambda name: [x.strip().lower() for k, v in sent if k.lower() == name for x in v.split(",") if x.strip()]
+    for coding in reversed(named("content-encoding") + named("transfer-encoding")):
+        try:
+            if coding == "chunked":
+                payload = _unchunked(payload)
+            elif coding in ("gzip", "x-gzip"):
+                payload = _inflated(payload, 31) if payload[:2] == b"\x1f\x8b" else payload
+            elif coding == "deflate":  # with the zlib header or, as some servers send it, without
+                zlib_header = len(payload) > 1 and payload[0] & 15 == 8 and int.from_bytes(payload[:2]) % 31 == 0
+                payload = payload if payload.lstrip()[:1] == b"<" else _inflated(payload, 15 if zlib_header else -15)
+            elif coding != "identity":
+                return None
+        except zlib.error:
+            return None
+        if payload is None:
+            return None
+    return payload
+
+
 def _decoded(payload: bytes, content_type: str) -> str:
     found = CHARSET.search(content_type.encode()) or CHARSET.search(payload[:2048])
     try:
@@ -65,7 +117,10 @@ def _record(kind: str, source: dict[str, str], payload_digest: str, content_type
 
 
 def derive(record: bytes | None) -> list[dict]:
-    """Metadata and conversion record of a response; none for other records, and no conversion of what is not text."""
+    """Metadata and conversion record of a response; none for other records.
+
+    There is no conversion of what is not text, or has an encoding that cannot be undone.
+    """
     version, headers, rest = split_headers(record or b"")
     source = {k.lower(): v for k, v in headers}
     if not version.startswith("WARC/") or source.get("warc-type") != "response" or "warc-record-id" not in source:
@@ -76,7 +131,10 @@ def derive(record: bytes | None) -> list[dict]:
     content_type = next((v for k, v in sent if k.lower() == "content-type"), "")
     kind = content_type.partition(";")[0].strip().lower()
     fields, text = [("http-status", status), *((f"http-header-{k.lower()}", v) for k, v in sent)], None
-    if kind in ("text/html", "application/xhtml+xml", ""):
+    payload = _uncoded(payload, sent)
+    if payload is None:
+        pass
+    elif kind in ("text/html", "application/xhtml+xml", ""):
         page = _decoded(payload, content_type)
         text, base = plain_text(page), source.get("warc-target-uri", "")
         if title := TITLE.search(page):

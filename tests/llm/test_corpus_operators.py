@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -88,6 +90,23 @@ def response(body: bytes, kind: str = "text/html; charset=latin-1") -> bytes:
     return head.encode() + http + b"\r\n\r\n"
 
 
+def test_encoded_payloads_are_decoded():
+    # Made-up responses, stored as a server would send them.
+    page = b"<title>A</title><p>some text<a href='/c'>next</a>"
+    chunked = lambda body: b"".join(b"%x;x=1\r\n%s\r\n" % (len(body[i : i + 7]), body[i : i + 7]) for i in range(0, len(body), 7)) + b"0\r\n\r\n"
+    bare = zlib.compressobj(wbits=-15)
+    cases = [
+        ("Transfer-Encoding: chunked", chunked(page)), ("Content-Encoding: gzip", gzip.compress(page[:9]) + gzip.compress(page[9:])),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(gzip.compress(page))), ("Content-Encoding: deflate", zlib.compress(page)),
+        ("Content-Encoding: deflate", bare.compress(page) + bare.flush()), ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),
+    ]
+    for header, body in cases:
+        metadata, conversion = warc.derive(response(body, f"text/html\r\n{header}"))
+        assert b"title: A\r\noutlink: http://h.example/c\r\n" in metadata["record"] and b"\r\n\r\nA\nsome textnext\r\n\r\n" in conversion["record"], header
+    for header, body in [("Content-Encoding: br", b"\x0b\x02"), ("Content-Encoding: gzip", b"\x1f\x8bdamaged"), ("Transfer-Encoding: chunked", b"2\r\nab\r\nzz")]:
+        assert [x["record_type"] for x in warc.derive(response(body, f"text/html\r\n{header}"))] == ["metadata"], header
+
+
 def test_head_without_end_tag_hides_no_text():
     for start in ("<body>", "<p>", "Some "):
         assert warc.plain_text(f"<html><head><title>A</title><meta charset=utf-8><style>p {{}}</style>\n{start}text<p>more").split() == f"{start if start == 'Some ' else ''}text more".split()
