@@ -152,7 +152,9 @@ def test_flow_stream_restart_matches_batch(spark, sf0001):
 def test_streams_start_anew_when_a_source_was_rewritten(spark, sf0001):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, out = os.path.join(work, "in"), os.path.join(work, "out")
-    shutil.copytree(sf0001, src)
+    os.mkdir(src)
+    for name in os.listdir(sf0001):
+        shutil.copyfile(os.path.join(sf0001, name), os.path.join(src, name))
 
     def rewrite(name, change):
         path = os.path.join(src, f"{name}.parquet")
