@@ -22,32 +22,28 @@ from areapulse.llm.common import read_table, stored, window_hashes, word_hashes
 from areapulse.operators.rank import top_n_per_group
 
 LONGEST = 5
-CHUNK_BYTES = 8 << 20
+CHUNK_WORDS = 1 << 22
 #: ASCII letters in lower case, and every mark that ends a piece as a full stop.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """For some megabytes of one language at a time: its different words, and the number of each word in a row.
+    """For some million words of one language at a time: the different words, and the number of each word in a row.
 
-    Number 0 is a full stop, which stands between pieces and at both ends.
+    Number 0 is a full stop, which stands between pieces and at the end.
     """
-
-    def numbered(lang: str, texts: list[bytes]) -> tuple[str, list[bytes], np.ndarray]:
-        numbers = defaultdict(count(1).__next__, {b".": 0})
-        words = b".".join([b"", *texts, b""]).translate(PLAIN).replace(b".", b" . ").split()
-        row = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        return lang, list(numbers), row
-
-    held, size = defaultdict(list), 0
+    held, size = {}, 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            held[lang].append(text.as_py())
-            size += len(held[lang][-1])
-            if size >= CHUNK_BYTES:
-                yield from (numbered(*x) for x in held.items())
-                held, size = defaultdict(list), 0
-    yield from (numbered(*x) for x in held.items())
+            numbers, rows = held.setdefault(lang, (defaultdict(count(1).__next__, {b".": 0}), []))
+            words = text.as_py().translate(PLAIN).replace(b".", b" . ").split()
+            words.append(b".")
+            rows.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            size += len(words)
+            if size >= CHUNK_WORDS:
+                yield from ((lang, list(numbers), np.concatenate(rows)) for lang, (numbers, rows) in held.items())
+                held, size = {}, 0
+    yield from ((lang, list(numbers), np.concatenate(rows)) for lang, (numbers, rows) in held.items())
 
 
 def _slots(lang: str, words: list[bytes], row: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
