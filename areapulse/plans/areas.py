@@ -80,11 +80,13 @@ def build_boundary_dimension(boundary: DataFrame, dimension: DataFrame) -> DataF
     )
 
 
+def block_area_id(ctycsub) -> F.Column:
+    """Subdivision code of a block (state 2 + county 3 + subdivision 5) to the 13-char area id."""
+    return pad_right(cut_chars(ctycsub, 3, 5), 13)
+
+
 def build_block_crosswalk(xwalk: DataFrame, dimension: DataFrame) -> DataFrame:
-    blocks = xwalk.select(
-        F.col("tabblk2010").alias("censusblk_id"),
-        pad_right(cut_chars(F.col("ctycsub"), 3, 5), 13).alias("muni_id"),
-    )
+    blocks = xwalk.select(F.col("tabblk2010").alias("censusblk_id"), block_area_id(F.col("ctycsub")).alias("muni_id"))
     return left_join(blocks, dimension.select("muni_id", "muni_name"), ["muni_id"])
 
 

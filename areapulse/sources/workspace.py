@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -137,10 +138,16 @@ class Workspace:
         table = self.read(name)
         return table if stored_bytes(self.spark, self.path(name)) > BROADCAST_MAX_BYTES else broadcast_if_small(table)
 
+    def step(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` under a name of its own and read it back, which cuts the lineage of an iteration."""
+        path = self.path(f"steps/{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def text_table(self, name: str, build: Callable[[], DataFrame], sep: str = ",") -> str:
         """Write ``name`` once as delimited text with a header; return its folder."""
         with _lock(self.path(name)):
             if not self.has(name):
-                (build().write.mode("overwrite").option("header", True).option("sep", sep)
+                (build().write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
                  .csv(self.path(name)))
         return self.path(name)
