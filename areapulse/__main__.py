@@ -71,6 +71,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from areapulse.sources.tables import write_delimited
+
     builder = SparkSession.builder.appName(f"areapulse {args.job}")
     spark = builder.getOrCreate()
     if args.checkpoint_dir and not spark.sparkContext.getConf().get("spark.checkpoint.dir"):
@@ -78,11 +80,10 @@ def main(argv: list[str] | None = None) -> int:
     for name, _, path in (x.partition("=") for x in args.source):
         spark.conf.set(f"areapulse.source.{name}", path)
     result = available[args.job](spark, args.source_dir, **given)
-    writer = result.write.mode("overwrite")
     if args.format == "csv":
-        writer.option("header", True).csv(args.output)
+        write_delimited(result, args.output)
     else:
-        writer.parquet(args.output)
+        result.write.mode("overwrite").parquet(args.output)
     return 0
 
 

@@ -72,6 +72,9 @@ SOURCES: dict[str, T.StructType] = {
     "travel_times": TRAVEL_TIMES,
 }
 
+# Tables of codes and counts only.  Their records never span lines, so a text file of them can be read in many splits.
+CODE_TABLES = {"block_residence", "block_flows"}
+
 # Coordinate system of the outlines: NAD83 Massachusetts Mainland state plane
 # (metres), as published with the boundary files.
 STATE_PLANE_CRS_WKT = (

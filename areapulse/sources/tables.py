@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from areapulse.sources.schemas import SOURCES
+from areapulse.sources.schemas import CODE_TABLES, SOURCES
 
 
 class SourceTables:
@@ -31,7 +32,7 @@ class SourceTables:
     def read(self, name: str) -> DataFrame:
         if name not in SOURCES:
             raise KeyError(f"unknown source {name!r}; known: {sorted(SOURCES)}")
-        return read_source_file(self.spark, self.path(name), SOURCES[name])
+        return read_source_file(self.spark, self.path(name), SOURCES[name], multi_line=name not in CODE_TABLES)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCES:
@@ -71,7 +72,7 @@ def file_stamps(spark: SparkSession, path: str) -> list[str]:
 TEXT_SUFFIXES = {".csv": ",", ".csv.gz": ",", ".tsv": "\t", ".tsv.gz": "\t", ".txt": "\t", ".txt.gz": "\t"}
 
 
-def read_source_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_source_file(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
     """Read one source with its declared schema: Parquet, or comma/tab text (optionally gzip) by suffix.
 
     Tab files are the published labour-series layout, whose cells are padded
@@ -79,7 +80,7 @@ def read_source_file(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """
     for suffix, sep in TEXT_SUFFIXES.items():
         if path.endswith(suffix):
-            return read_delimited(spark, path, schema, sep=sep, trim_cells=sep == "\t")
+            return read_delimited(spark, path, schema, sep=sep, trim_cells=sep == "\t", multi_line=multi_line)
     _require_columns(path, spark.read.parquet(path).columns, schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -96,19 +97,27 @@ def read_delimited(
     schema: T.StructType,
     sep: str = ",",
     trim_cells: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read comma- or tab-separated text: the declared columns, found by their names in the header.
 
     The file may hold its columns in any order, and more than those.  A missing
-    column is an error; a cell that does not fit its type becomes NULL.  With
-    ``trim_cells`` the blanks that pad published tab files are removed.  A gzip
-    file is one split, so its rows are spread over the cluster after the read.
+    column is an error; a cell that does not fit its type becomes NULL, and so
+    does an empty one.  Cells in quotes keep separators, doubled quotes and,
+    with ``multi_line``, line breaks.  ``trim_cells`` removes the blanks that pad
+    published tab files.  A file that is gzipped or may hold line breaks is one
+    split, so its rows are spread over the cluster after the read.
     """
-    reader = spark.read.option("header", True).option("sep", sep)
-    if trim_cells:
-        reader = reader.option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+    reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", multi_line)
     text = reader.csv(path)
     text = text.toDF(*(c.strip() for c in text.columns))
     _require_columns(path, text.columns, schema)
-    rows = text.select(*(text[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields))
-    return rows.repartition(spark.sparkContext.defaultParallelism) if path.endswith(".gz") else rows
+    cell = (lambda name: F.trim(text[name])) if trim_cells else (lambda name: text[name])
+    rows = text.select(*(F.nullif(cell(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields))
+    return rows.repartition(spark.sparkContext.defaultParallelism) if multi_line or path.endswith(".gz") else rows
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str = "none", mode: str = "overwrite") -> None:
+    """Write ``df`` as text with a header that ``read_delimited`` and spreadsheets read back unchanged."""
+    (df.write.mode(mode).option("header", True).option("sep", sep).option("escape", '"').option("compression", compression)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

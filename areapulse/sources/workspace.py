@@ -146,8 +146,9 @@ class Workspace:
 
     def text_table(self, name: str, build: Callable[[], DataFrame], sep: str = ",") -> str:
         """Write ``name`` once as delimited text with a header; return its folder."""
+        from areapulse.sources.tables import write_delimited
+
         with _lock(self.path(name)):
             if not self.has(name):
-                (build().write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"')
-                 .csv(self.path(name)))
+                write_delimited(build(), self.path(name), sep)
         return self.path(name)
