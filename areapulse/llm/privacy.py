@@ -24,6 +24,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"\p{L}[\p{L}\p{N}]{3,}"
+BLOCK = 256
 SPAN = "struct<start: int, kind_no: int, end: int, kind: string>"
 
 
@@ -44,19 +45,46 @@ VALID: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once however often it is named there."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _in_blocks(items: Column, start: int, advance: Callable[[Column, Column], Column], part: Callable[[Column, Column], Column]) -> Column:
+    """The joined results of `part(block, state)` for the blocks of an array.
+
+    `advance(state, block)` gives the state after a block.  Arrays grow by copying, so a fold over many items at once
+    would take the square of their number; blocks keep it near the number itself.
+    """
+
+    def joined(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+        return _bound(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK))), over)
+
+    def over(blocks: Column) -> Column:
+        states = F.aggregate(blocks, F.array(F.lit(start)), lambda known, block: F.concat(known, F.array(advance(F.element_at(known, -1), block))))
+        return F.flatten(F.zip_with(blocks, F.slice(states, F.lit(1), F.size(blocks)), part))
+
+    return _bound(items, joined)
+
+
 def _spans(text: Column, pattern: Column, kind: str, number: int, valid: Callable[[Column], Column]) -> Column:
     """Where the pattern matches, in code points: the lengths of the pieces between matches and of the matches add up."""
     matches, empty = F.regexp_extract_all(text, pattern, F.lit(0)), F.array().cast(f"array<{SPAN}>")
     steps = F.zip_with(F.transform(F.split(text, pattern), F.length), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    after = lambda at, x: at + x["gap"] + F.coalesce(F.length(x["match"]), F.lit(0))
 
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"))
+        end = after(state["at"], x)
+        span = F.struct((state["at"] + x["gap"]).alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"))
         found = F.when(x["match"].isNotNull() & valid(x["match"]), F.concat(state["out"], F.array(span))).otherwise(state["out"])
         return F.struct(end.alias("at"), found.cast(f"array<{SPAN}>").alias("out"))
 
-    return F.when(F.regexp_like(text, pattern), F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("out")), step, lambda s: s["out"])).otherwise(empty)
+    found = _in_blocks(
+        steps, 0, lambda at, block: F.aggregate(block, at, after),
+        lambda block, at: F.aggregate(block, F.struct(at.alias("at"), empty.alias("out")), step, lambda s: s["out"]),
+    )
+    return F.when(F.regexp_like(text, pattern), found).otherwise(empty)
 
 
 def personal_data(text: Column) -> Column:
@@ -127,14 +155,23 @@ def private_spans(docs: DataFrame, *, id: Column, text: Column, threshold: float
 
 def generalised(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
+    reach = lambda at, block: F.greatest(at, F.array_max(F.transform(block, lambda x: x["end"])))
 
-    def step(state: Column, x: Column) -> Column:
-        new = x["start"] >= state["at"]
-        tag = F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]"))
-        more = F.concat(state["out"], F.substring(text, state["at"] + 1, x["start"] - state["at"]), tag)
-        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), F.when(new, more).otherwise(state["out"]).alias("out"))
+    def part(block: Column, start: Column) -> Column:
+        # Places are counted from the block's own piece of the text, as each one is found by counting characters.
+        def replaced(piece: Column) -> Column:
+            def step(state: Column, x: Column) -> Column:
+                new = x["start"] >= state["at"]
+                before = F.substring(piece, state["at"] - start + 1, x["start"] - state["at"])
+                out = F.when(new, F.concat(state["out"], before, F.lit("["), F.upper(x["kind"]), F.lit("]"))).otherwise(state["out"])
+                return F.struct(F.greatest(state["at"], x["end"]).alias("at"), out.alias("out"))
+
+            return F.aggregate(block, F.struct(start.alias("at"), F.lit("").alias("out")), step, lambda s: s["out"])
+
+        return F.array(_bound(F.substring(text, start + 1, reach(start, block) - start), replaced))
 
-    return F.aggregate(F.sort_array(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    whole = lambda x: F.concat(F.array_join(_in_blocks(x, 0, reach, part), ""), F.substring(text, reach(F.lit(0), x) + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, _bound(F.sort_array(spans), whole)).otherwise(text)
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
