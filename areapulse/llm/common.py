@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from areapulse.sources.workspace import checkpoint_root
 
@@ -31,6 +32,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """`rows` if they are no more than `most`, else about that many of them, the same ones on each run.
+
+    The hash of the key decides on each row where it lies, so no task and no driver gathers more than the sample.
+    """
+    n = rows.count()
+    if n <= most:
+        return rows
+    margin = max(0.0, 1 - 5 / most**0.5)  # chance leaves the sample within the bound
+    return rows.where(F.xxhash64(key) < F.lit(round((1 << 64) * most * margin / n) - (1 << 63)))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

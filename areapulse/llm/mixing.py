@@ -108,11 +108,12 @@ def mix_documents(docs: DataFrame, *, shards: int = 64) -> DataFrame:
     """The mix itself: rows of `docs`, left out or repeated, shuffled within each output shard; columns as they are."""
     rows = mixed_rows(docs, size=word_count(F.col("text")), source=F.col("source"), identity=["doc_id", "text"], shards=shards)
     taken = rows.select("row", F.posexplode("outputs").alias("_turn", "_output"))
-    return taken.repartition("_output", F.pmod(F.xxhash64("row.doc_id"), F.lit(8))).sortWithinPartitions("_output", F.xxhash64("row.doc_id", "_turn")).select("row.*")
+    pieces = max(1, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)  # of each output shard
+    return taken.repartition("_output", F.pmod(F.xxhash64("row.doc_id"), F.lit(pieces))).sortWithinPartitions("_output", F.xxhash64("row.doc_id", "_turn")).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, with the size and the target of its source."""
+    """How many words of each document the mix takes and into which output shards, with the size and target of its source."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text"))
     rows = mixed_rows(docs, size=F.col("size"), source=F.col("source"), identity=["doc_id", "text"])
-    return rows.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("outputs")).alias("taken"))
+    return rows.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("outputs")).alias("taken"), "outputs")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from areapulse.llm.common import covered, read_table, stored, window_hashes, word_hashes
+from areapulse.llm.common import covered, hash_sample, read_table, stored, window_hashes, word_hashes
 
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -207,16 +207,12 @@ def rules_expression(rules: list[Rule], values: dict[str, Column]) -> Column:
 def fit(rated: DataFrame, *, stats: str, label: str, key: str, max_labelled: int = 50_000) -> list[Rule]:
     """Learn rules from rows with statistics and a 0/1 quality label that pass the fixed limits.
 
-    At most `max_labelled` rows are fetched, those with the smallest hash of their key: the same ones on each run.
+    At most `max_labelled` rows are fetched, chosen by the hash of their key: the same ones on each run.
     """
     values = features(F.col(stats))
-    rows = (
-        rated.where(F.col(label).isNotNull() & ~base_failed(F.col(stats)))
-        .select(F.xxhash64(F.col(key)).alias("_order"), (F.col(label) == 0).cast("double").alias("_bad"), *(v.alias(k) for k, v in values.items()))
-        .orderBy("_order", "_bad", *values)
-        .limit(max_labelled)
-        .toPandas()
-    )
+    known = hash_sample(rated.where(F.col(label).isNotNull() & ~base_failed(F.col(stats))), key, max_labelled)
+    rows = known.select(F.xxhash64(F.col(key)).alias("_order"), (F.col(label) == 0).cast("double").alias("_bad"), *(v.alias(k) for k, v in values.items())).toPandas()
+    rows = rows.sort_values(["_order", "_bad", *values])
     return learn_rules({k: rows[k].to_numpy(float) for k in values}, rows["_bad"].to_numpy(float) > 0)
 
 
@@ -249,11 +245,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, *, max_labelled: int = 50_000) -> DataFrame:
     """The rows of `docs` that pass the fixed limits and the rules learned from `labels`; columns as they are.
 
-    At most `max_labelled` labels are used, those with the smallest hashes of their doc_id.
+    At most `max_labelled` labels are used, chosen by the hash of their doc_id.  Their texts are stored first, so that
+    learning measures these alone; every other text is measured once.  A missing text counts as empty and goes.
     """
     stats = text_statistics(F.col("text"))
-    known = F.broadcast(_labels(labels).orderBy(F.xxhash64("_labelled"), "_labelled").limit(max_labelled))
-    texts = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_labelled"))
-    rules = fit(texts.select("doc_id", "_quality", stats.alias("stats")), stats="stats", label="_quality", key="doc_id")
+    known = F.broadcast(hash_sample(_labels(labels), "_labelled", max_labelled))
+    texts = stored(docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_labelled")), "labelled")
+    measured = stored(texts.select("doc_id", "_quality", stats.alias("stats")), "measured")
+    rules = fit(measured, stats="stats", label="_quality", key="doc_id")
     rated = docs.select(F.struct("*").alias("row"), stats.alias("stats"))
     return rated.where(~base_failed(F.col("stats")) & rules_expression(rules, features(F.col("stats")))).select("row.*")

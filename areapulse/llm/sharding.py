@@ -18,6 +18,7 @@ from areapulse.llm.common import read_table, stored
 
 FIRST, LAST = -(1 << 63), (1 << 63) - 1
 PROBES = 32
+HIGH = -1 << 32  # the bits of a sort key that the rows of a group share
 
 
 def bytes_below(rows: DataFrame, column: str, probes: list[int]) -> list[int]:
@@ -91,6 +92,18 @@ def find_splitters(rows: DataFrame, targets: list[float], slack: list[float], to
     return sorted(out)
 
 
+def whole_groups(rows: DataFrame, splitters: list[tuple[int, int]], targets: list[float], slack: float) -> list[tuple[int, int]]:
+    """The splitters moved to the nearer edge of the group in which they lie, unless that is over `slack` bytes off."""
+    edges = {key: [x for x in (key & HIGH, (key & HIGH) + (1 << 32)) if x <= LAST] for key, _ in splitters}
+    probes = sorted({x for own in edges.values() for x in own})
+    below = dict(zip(probes, bytes_below(rows, "_key", probes)))
+    out = []
+    for (key, copy), target in zip(splitters, targets):
+        miss, edge = min((abs(below[x] - target), x) for x in edges[key])
+        out.append((edge, FIRST) if miss <= slack else (key, copy))
+    return sorted(out)
+
+
 def _ranges(splitters: list[tuple[int, int]], key: Column, copy: Column) -> Column:
     """How many splitters are at or below a row's (key, copy)."""
     edges = np.array([k for k, _ in splitters], np.int64)
@@ -108,23 +121,32 @@ def _ranges(splitters: list[tuple[int, int]], key: Column, copy: Column) -> Colu
 
 
 def shard_by_bytes(
-    docs: DataFrame, *, size: Column, group: Column, tie: Column, shards: int, tolerance: float = 0.001, range_bytes: int = 256 << 20
+    docs: DataFrame, *, size: Column, group: Column | None = None, tie: Column, shards: int, tolerance: float = 0.001,
+    group_share: float = 0.1, range_bytes: int = 256 << 20,
 ) -> DataFrame:
     """`docs` with `shard` (0 to shards - 1) and `slot` (0, 1, ... in each shard); columns of these names are replaced.
 
     Shards hold near equal sums of `size`, to within `tolerance` of a shard or half the row at the boundary.  Rows of
-    one `group` lie together, a group larger than a shard in neighbouring ones; `tie` orders them.  Repeated rows may
-    also be parted.  Large shards are ordered in ranges of about `range_bytes`, so no task holds a whole shard.
+    one `group` lie in the same shard, ordered by `tie`, as long as this moves a boundary by no more than `group_share`
+    of a shard; a larger group is parted between neighbouring ones.  Without `group` all rows are shuffled, the copies
+    of a row too.  Large shards are ordered in ranges of about `range_bytes`, so no task holds a whole shard.
     An empty table gives an empty result, and with few rows some shards stay empty.
     """
-    together = F.xxhash64(group).bitwiseAND(F.lit(-1 << 32))
-    key = together.bitwiseOR(F.xxhash64(tie, group).bitwiseAND(F.lit((1 << 32) - 1)))
+    if group is None:
+        key = F.xxhash64(F.monotonically_increasing_id(), tie)
+    else:
+        key = F.xxhash64(group).bitwiseAND(F.lit(HIGH)).bitwiseOR(F.xxhash64(tie, group).bitwiseAND(F.lit((1 << 32) - 1)))
     rows = stored(docs.select(F.struct("*").alias("_row"), size.cast("long").alias("_size"), key.alias("_key"), F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 32) - 1)).alias("_copy")), "keys")
     total = rows.agg(F.sum("_size")).first()[0] or 0
     parts = max(1, round(total / shards / range_bytes))
     targets = [total * i / (shards * parts) for i in range(1, shards * parts)]
     slack = [total / shards * (tolerance if i % parts == 0 else 0.1 / parts) for i in range(1, shards * parts)]
     splitters = find_splitters(rows, targets, slack, total) if total else []
+    if splitters and group is not None:
+        ends = whole_groups(rows, splitters[parts - 1 :: parts], targets[parts - 1 :: parts], group_share * total / shards)
+        bounds = [(FIRST, FIRST), *ends, (LAST, LAST)]
+        splitters = [min(max(x, bounds[i // parts]), bounds[i // parts + 1]) for i, x in enumerate(splitters)]
+        splitters[parts - 1 :: parts] = ends
     ranged = rows.withColumn("_range", _ranges(splitters, F.col("_key"), F.col("_copy")))
     slot = F.row_number().over(Window.partitionBy("_range").orderBy("_key", "_copy")) - 1
     if parts > 1:
@@ -143,13 +165,20 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 16
 
 
-def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
-    """Whole documents with their shard and slot; equal texts lie together."""
-    return shard_by_bytes(docs, size=text_size(F.col("text")), group=F.col("text"), tie=F.col("doc_id"), shards=shards)
+def shard_documents(docs: DataFrame, shards: int = 40, *, shuffled: bool = False) -> DataFrame:
+    """Whole documents with their shard and slot.
+
+    Equal texts lie together or, if `shuffled`, in random places, as a corpus with repeated documents wants them.  A
+    missing text takes no bytes; an empty table gives an empty result.
+    """
+    return shard_by_bytes(docs, size=text_size(F.col("text")), group=None if shuffled else F.col("text"), tie=F.col("doc_id"), shards=shards)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document goes among 40 shards, with its size and the checksum of its text (0 if it is missing)."""
+    """Where each document goes among 40 shards, with its size and the checksum of its text (0 if it is missing).
+
+    No documents give no rows, and repeated ones a row each.
+    """
     text = F.col("text")
     rows = read_table(spark, folder, "documents").select(
         "doc_id", text_size(text).alias("size"), F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"), F.lit("bytes").alias("law"), F.xxhash64(text).alias("group")

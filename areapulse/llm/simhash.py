@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.llm.common import read_table, stored
+from areapulse.llm.common import hash_sample, read_table, stored
 
 SEED = 42
 BLOCK = 1 << 16
@@ -148,7 +148,7 @@ def near_links(prints: DataFrame, max_bits: int, *, shard_size: int = 1 << 14, m
     """
     masks, margin = bit_ranges(max_bits)
     depth = max(0, int(np.ceil(np.log2(max(1, prints.count()) / shard_size))))
-    sample = np.array([r.fp for r in prints.orderBy(F.xxhash64("fp"), "fp").limit(sample_size).collect()], np.int64).view(np.uint64)
+    sample = np.array([r.fp for r in hash_sample(prints, "fp", sample_size).orderBy("fp").collect()], np.int64).view(np.uint64)
     trees = [grow_tree(sample, m, depth) for m in masks]
 
     def shards(values: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -237,7 +237,8 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_bits: i
     rows = stored(docs.select("doc_id", *(v.alias(k) for k, v in keys.items()), fingerprints(F.col("text"), shingle_words).alias("fp")), "prints")
     first = _grouped(rows, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *keys), max_bits)
     kept = first.select("first._key1", "first._key2").distinct()
-    return docs.withColumns(keys).join(kept, [*keys], "left_semi").dropDuplicates([*keys]).drop(*keys)
+    whole = docs.select(*(v.alias(k) for k, v in keys.items()), F.struct("*").alias("row"))
+    return whole.join(kept, [*keys], "left_semi").dropDuplicates([*keys]).select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Each stage takes (spark, docs, folder), where `folder` holds the tables that it needs beside the documents.  The result
 of a stage is written and read again before the next one starts, so a lost executor never sends the run back further.
+Documents without text, or with too little of it, go in the first stage.  Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document with its shard and its place there."""
-    return sharding.shard_documents(docs, shards=40)
+    """Every document with its shard and its place there; the copies that the mix made lie apart."""
+    return sharding.shard_documents(docs, shards=40, shuffled=True)
 
 
 STAGES = [
