@@ -44,7 +44,10 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     """
     links = stored(links.distinct(), "replies")
     known = links.select(F.col("id").alias("up")).distinct()
-    reach = links.join(known, links.parent == known.up, "left").select("id", "up", F.lit(1).alias("depth"), F.coalesce("score", F.lit(0)).cast("double").alias("total"), F.col("id").alias("root"))
+    # First messages have no parent to look up; joined as well, they would all meet in one task.
+    up = links.where("parent is not null").join(known, F.col("parent") == F.col("up"), "left").select("id", "up", "score")
+    up = up.union(links.where("parent is null").select("id", "parent", "score"))
+    reach = up.select("id", "up", F.lit(1).alias("depth"), F.coalesce("score", F.lit(0)).cast("double").alias("total"), F.col("id").alias("root"))
     reach, jumps = stored(reach, "reach"), []
     for _ in range(math.ceil(math.log2(max(2, links.count()))) + 1):
         below = reach.where("up is not null")

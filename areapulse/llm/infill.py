@@ -96,20 +96,18 @@ def infill(text: Column, name: Column, *, seed: int = 1, plain_percent: int = 10
     plain = (text == "") | F.regexp_like(text, F.lit(MARK)) | (draw[2] % 100 >= 100 - plain_percent)
     form = F.when(plain, "plain").when(draw[3] % 100 < suffix_first_percent, "spm").otherwise("psm")
 
-    def laid_out(cut: Column) -> Column:
-        parts = {
-            PREFIX: F.substring(text, F.lit(1), cut["first"].cast("int")), SUFFIX: F.substring(text, (cut["second"] + 1).cast("int"), F.length(text)),
-            MIDDLE: F.substring(text, (cut["first"] + 1).cast("int"), (cut["second"] - cut["first"]).cast("int")),
-        }
+    def laid_out(made: Column) -> Column:
+        form, n, first, second = made["form"], made["cut"]["n"], made["cut"]["first"], made["cut"]["second"]
+        piece = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+        parts = {PREFIX: piece(F.lit(0), first), SUFFIX: piece(second, F.length(text)), MIDDLE: piece(first, second)}
         joined = lambda *order: F.concat(*(x for mark in order for x in (F.lit(mark), parts[mark])))
         output = F.when(form == "plain", text).when(form == "spm", joined(SUFFIX, PREFIX, MIDDLE)).otherwise(joined(PREFIX, SUFFIX, MIDDLE))
         marked = lambda x: F.when(form != "plain", x)
-        return F.struct(
-            form.alias("form"), output.alias("output"), cut["n"].alias("n"), marked(cut["first"]).alias("prefix_chars"), marked(cut["second"] - cut["first"]).alias("middle_chars")
-        )
+        return F.struct(form.alias("form"), output.alias("output"), n.alias("n"), marked(first).alias("prefix_chars"), marked(second - first).alias("middle_chars"))
 
-    # A transform over one element binds the cuts to a name, so that they are computed once.
-    return F.element_at(F.transform(F.array(_cuts(text, draw[0], draw[1])), laid_out), 1)
+    # A transform over one element binds form and cuts to a name, so that they are worked out once.
+    chosen = F.struct(form.alias("form"), _cuts(text, draw[0], draw[1]).alias("cut"))
+    return F.element_at(F.transform(F.array(chosen), laid_out), 1)
 
 
 def restored(output: Column, form: Column) -> Column:

@@ -27,6 +27,7 @@ TAG = re.compile(r"<(/?)([a-z][^\s/>]*+)", re.I)
 #: An attribute's name and, after an equals sign, the quote that begins its value or the value itself.
 ATTRIBUTE = re.compile(r"[\s/]*+([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:([\"'])|([^\s>]*+)))?")
 TAG_END = re.compile(r"[\s/]*+>")
+PLAIN_END = re.compile(r"[^\"'>]*+>")  # of a tag without quotes
 SPACE = re.compile(r"\s+")
 #: Elements that begin a line of their own, those whose content is not shown, and those that may stand in a head.
 BLOCKS = frozenset("p div li ul ol tr table h1 h2 h3 h4 h5 h6 article section nav header footer blockquote pre form dl dt dd title br hr".split())
@@ -74,7 +75,8 @@ class Page:
                 pieces.append(shown)
                 continue
             name = tag[2].lower()
-            at, link = self._attributes(tag.end())
+            plain = name != "a" and PLAIN_END.match(page, tag.end())
+            at, link = (plain.end(), None) if plain else self._attributes(tag.end())
             if name == "a" and link is not None:
                 self.links.append(html.unescape(link).strip())
             head = not tag[1] if name == "head" else head and name in IN_HEAD
