@@ -26,6 +26,8 @@ FLOW_KEYS = ["h_muni_id", "h_muni_name", "w_muni_id", "w_muni_name"]
 FLOW_PAIR = ["w_geocode", "h_geocode"]
 DESTINATIONS = 5
 TOP_PAIRS = 100
+#: 2 ** 13 registers for each distinct count; a sketch starts small and grows only with its area.
+HOME_BLOCK_BITS = 13
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
@@ -281,11 +283,11 @@ def block_jobs_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def home_blocks_per_work_area_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate distinct home blocks (HyperLogLog, ~1% error) and exact rows per work area."""
+    """Approximate distinct home blocks (HyperLogLog, standard error near 1%) and exact rows per work area."""
     study = Study(spark, source_dir)
     flows = annotate_flows(study.read("block_flows"), study.crosswalk())
     return flows.groupBy("w_muni_id").agg(
-        F.approx_count_distinct("h_geocode", 0.01).alias("home_blocks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("h_geocode", HOME_BLOCK_BITS)).alias("home_blocks"),
         F.count(F.lit(1)).alias("rows"),
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from areapulse.plans.runs import run_together
 from areapulse.plans.study import Study
 from areapulse.sources.schemas import CODE_TABLES, SOURCES
+from areapulse.sources.shapefile import read_outlines
 from areapulse.sources.tables import read_source_file
 
 #: Sources of which only some columns are wanted, with the names that they get.
@@ -66,3 +67,22 @@ def import_published(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     tables = run_together([lambda name=name: land(name) for name in paths])
     profiles = [column_profile(table).select(F.lit(name).alias("source"), "*") for name, table in zip(paths, tables)]
     return reduce(DataFrame.unionByName, profiles)
+
+
+def import_outlines(spark: SparkSession, path: str) -> DataFrame:
+    """Area outlines from the published shapefile at ``path``, written as a typed table.
+
+    Names are as the format keeps them, without trailing blanks; an outline may
+    have holes and several outer rings.  Measures are in the units of the
+    coordinate system, which stays with the table.
+    """
+    study = Study(spark, "", paths={"area_boundary": path})
+    attribute = lambda name: F.try_element_at("attributes", F.lit(name))
+
+    def build() -> DataFrame:
+        return read_outlines(spark, path).select(
+            attribute("municipal").alias("municipal"), attribute("area_acres").try_cast("double").alias("area_acres"),
+            "rings", "points", F.col("area").alias("area_m2"), "geometry",
+        )
+
+    return study.workspace.table("published_outlines", build)
