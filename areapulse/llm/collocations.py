@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from areapulse.llm.common import read_table, stored, window_hashes, word_hashes
 from areapulse.operators.rank import top_n_per_group
 
 LONGEST = 5
+MAX_BITS = 30  # a table of 128 MB
 CHUNK_WORDS = 1 << 22
 #: ASCII letters in lower case, and every mark that ends a piece as a full stop.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + b"." * 9)
@@ -56,7 +58,7 @@ def _slots(lang: str, words: list[bytes], row: np.ndarray, bits: int) -> tuple[n
 def often_seen(texts: DataFrame, at_least: int, bits: int) -> np.ndarray:
     """For each of 2 ** bits slots of hashed words and pairs of words: whether it was met `at_least` times.
 
-    Each frequent word or pair has its slot marked, and some others have too.  The table has one size for every corpus.
+    Each frequent word or pair has its slot marked, and some others have too.
     """
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,11 +78,21 @@ def often_seen(texts: DataFrame, at_least: int, bits: int) -> np.ndarray:
     return table
 
 
-def frequent_phrases(texts: DataFrame, at_least: int, *, bits: int = 26) -> DataFrame:
+def table_bits(texts: DataFrame, at_least: int) -> int:
+    """Bits for which a slot is met far less than `at_least` times by chance, as far as MAX_BITS allows.
+
+    A fuller table lets more phrases through to be counted by their words; it never loses one.
+    """
+    words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
+    return min(MAX_BITS, max(16, ceil(log2(1 + 16 * words / at_least))))
+
+
+def frequent_phrases(texts: DataFrame, at_least: int, *, bits: int | None = None) -> DataFrame:
     """(lang, phrase, n) for each phrase of up to five words that stands at least `at_least` times in `texts` (lang, text).
 
     A phrase lies within one piece of a text.  The row with an empty phrase has the number of all words of its language.
     """
+    bits = table_bits(texts, at_least) if bits is None else bits
     often = texts.sparkSession.sparkContext.broadcast(often_seen(texts, at_least, bits))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +130,7 @@ def _stream(phrases: DataFrame, words: Column, parts: str, longer: str) -> DataF
     return rows.select("lang", "phrase", "n", size.alias("size"), F.array(*counts).alias(parts), extended.alias(longer))
 
 
-def collocations(texts: DataFrame, *, at_least: int = 100, contained_percent: int = 100, bits: int = 26) -> DataFrame:
+def collocations(texts: DataFrame, *, at_least: int = 100, contained_percent: int = 100, bits: int | None = None) -> DataFrame:
     """(lang, phrase, a, l, r, n, score) for the phrases of two to five words in `texts` (lang, text).
 
     a is how often the phrase stands there, l and r how often its two parts do, n the number of words of the language.

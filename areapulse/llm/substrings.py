@@ -2,7 +2,8 @@
 
 Any repeat of `width` words holds a whole block of half that width that starts at a multiple of its length in the
 earlier text.  These reference blocks are indexed and probed with every rolling window of the same length.  Only around
-hits are whole passages compared; each is extended to the longest exact repeat, and all but its first place is removed.
+hits are whole passages compared, by 64-bit hashes; those that overlap make up the longest exact repeat, and all but its
+first place is removed.
 
 Hashes travel packed: a record holds what one stretch of documents sends to one bucket of the hash range.
 """

@@ -135,7 +135,7 @@ def strongest(rows, least, first, percent=100):
     return sorted(out)
 
 
-@pytest.mark.parametrize("bits, percent", [(26, 100), (3, 60)])
+@pytest.mark.parametrize("bits, percent", [(None, 100), (3, 60)])
 def test_collocations_match_plain_counts(docs, rows, empty, bits, percent):
     found = collocations.strongest_collocations(docs, first=50, at_least=8, bits=bits, contained_percent=percent)
     assert sorted(map(tuple, found.collect())) == strongest([(r[2], r[1]) for r in rows], 8, 50, percent)
