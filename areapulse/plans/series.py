@@ -306,3 +306,26 @@ def series_coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     study = Study(spark, source_dir)
     return coverage_gaps(study.series_clean(), study.area_dimension())
 
+
+
+def release_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each area name of the ``new`` release with its rate and score in both; NULL names match."""
+    before = old.select("muni_name", F.col("unemp_avg_rate").alias("old_rate"), F.col("emp_vltl").alias("old_score"), F.lit(True).alias("__old"))
+    both = left_join(new, before, ["muni_name"])
+    return both.select(
+        "muni_name", "old_rate", F.col("unemp_avg_rate").alias("new_rate"), "old_score", F.col("emp_vltl").alias("new_score"),
+        (F.col("emp_vltl") - F.col("old_score")).alias("score_move"), F.col("__old").isNull().alias("is_new"),
+    )
+
+
+def index_release_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each area's rate and volatility score move when the newest month and revised figures come in.
+
+    Both releases are kept as tables, named after the last month that the new one holds.
+    """
+    study = Study(spark, source_dir)
+    clean, areas = study.series_clean(), study.area_dimension()
+    latest = clean.agg(F.max("year_month")).first()[0]
+    known = F.coalesce(F.col("footnote_codes") != "R", F.lit(True)) & ~F.col("year_month").eqNullSafe(F.lit(latest).cast("date"))
+    old = study.workspace.table(f"release_before_{latest}", lambda: volatility(clean.where(known), areas=areas))
+    return release_moves(old, study.workspace.table(f"release_{latest}", lambda: volatility(clean, areas=areas)))

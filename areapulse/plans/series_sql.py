@@ -135,3 +135,15 @@ SELECT * FROM (
   LEFT JOIN r ON r.muni_id = a.muni_id AND r.year_month = m.year_month
 ) WHERE status IS NOT NULL
 """
+
+_EARLIER_SERIES = f"""
+SELECT * FROM ({SERIES_CLEAN_SQL}) WHERE footnote_codes IS DISTINCT FROM 'R'
+AND year_month IS DISTINCT FROM (SELECT max(year_month) FROM ({SERIES_CLEAN_SQL}))
+"""
+
+INDEX_RELEASE_CHANGES_SQL = f"""
+WITH n AS ({EMPLOYMENT_VOLATILITY_SQL}), o AS ({EMPLOYMENT_VOLATILITY_SQL.replace(SERIES_CLEAN_SQL, _EARLIER_SERIES)}), p AS (SELECT *, true AS there FROM o)
+SELECT n.muni_name, p.unemp_avg_rate AS old_rate, n.unemp_avg_rate AS new_rate, p.emp_vltl AS old_score, n.emp_vltl AS new_score,
+       n.emp_vltl - p.emp_vltl AS score_move, p.there IS NULL AS is_new
+FROM n LEFT JOIN p ON n.muni_name IS NOT DISTINCT FROM p.muni_name
+"""
