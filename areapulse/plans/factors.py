@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ FACTORS = {
 }
 #: Values that differ only beyond these decimals are equal.
 DECIMALS = 9
+#: Factors whose effects on the unemployment rate are told apart, and the fewest areas that allow it.
+EFFECT_FACTORS = ["inc_pcap", "jobs_lowinc_pc", "jobs_nonwhite_pc", "hu_crowding", "hu_ro_pc", "covid_p100k_pv"]
+MIN_AREAS = 8
 UNEMPLOYED_CODE = "04"
 SPAN_END = dt.date(2020, 12, 1)
 
@@ -67,6 +71,32 @@ def correlations(rows: DataFrame) -> DataFrame:
     return out.select("factor_a", "factor_b", F.coalesce("areas", F.lit(0)).alias("areas"), "correlation")
 
 
+def effects(rows: DataFrame) -> DataFrame:
+    """The least-squares weight of each factor, as the rate's points for one standard deviation of the factor.
+
+    One aggregation gives the covariances of all factors and the rate, from
+    which the weights follow by solving six equations.  ``explained`` is the
+    share of the rate's sum of squares that the weighted factors account for;
+    the rate itself isn't centred.
+    """
+    names = [*EFFECT_FACTORS, "unemp_avg_rate"]
+    full = rows.select(*(known(c).alias(c) for c in names)).dropna()
+    varies = [(F.max(F.round(c, DECIMALS)) > F.min(F.round(c, DECIMALS))).alias(f"varies_{c}") for c in names]
+    shared = [F.covar_samp(a, b).alias(f"{a}|{b}") for i, a in enumerate(names) for b in names[i:]]
+    found = full.agg(F.count("*").alias("areas"), F.sum(F.col("unemp_avg_rate") * F.col("unemp_avg_rate")).alias("squares"), *varies, *shared).first()
+    weights, explained = [None] * len(EFFECT_FACTORS), None
+    if found.areas >= MIN_AREAS and all(found[f"varies_{c}"] for c in names):
+        cov = np.array([[found["|".join(sorted((a, b), key=names.index))] for b in names] for a in names])
+        deviation = np.sqrt(np.diag(cov)[:-1])
+        among, with_rate = cov[:-1, :-1] / np.outer(deviation, deviation), cov[:-1, -1] / deviation
+        if np.linalg.matrix_rank(among, tol=10.0 ** -DECIMALS, hermitian=True) == len(EFFECT_FACTORS):
+            solved = np.linalg.solve(among, with_rate)
+            weights = solved.tolist()
+            explained = float(np.clip((found.areas - 1) * (solved @ with_rate) / found.squares, 0, 1))
+    out = [(f, w, found.areas, explained) for f, w in zip(EFFECT_FACTORS, weights)]
+    return rows.sparkSession.createDataFrame(out, "factor string, effect double, areas bigint, explained double")
+
+
 def group_exposure(areas: DataFrame) -> DataFrame:
     """For each worker group, from one row per area with its counts: mean rate and mean score where its workers live."""
     groups = F.array(*(F.struct(F.lit(c).alias("worker_group"), F.col(c).cast("long").alias("n")) for c in RESIDENCE_COUNTS))
@@ -139,6 +169,11 @@ def vulnerability_factor_correlations(spark: SparkSession, source_dir: str) -> D
     return correlations(vital_columns(Study(spark, source_dir).demographic_table()))
 
 
+def unemployment_factor_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each vulnerability factor goes with unemployment when the other factors are held equal."""
+    return effects(vital_columns(Study(spark, source_dir).demographic_table()))
+
+
 def group_unemployment_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which worker groups live where unemployment is highest and most persistent."""
     study = Study(spark, source_dir)
