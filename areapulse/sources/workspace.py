@@ -74,6 +74,12 @@ def modified(spark: SparkSession, path: str) -> int | None:
     return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the finished table ``path``, written by this application for itself alone, removed when it ends."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     return modified(spark, path) is not None
 
@@ -139,9 +145,13 @@ class Workspace:
         return table if stored_bytes(self.spark, self.path(name)) > BROADCAST_MAX_BYTES else broadcast_if_small(table)
 
     def step(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` under a name of its own and read it back, which cuts the lineage of an iteration."""
+        """Write ``df`` under a name of its own and read it back, which cuts the lineage of an iteration.
+
+        The table is removed when the application ends.
+        """
         path = self.path(f"steps/{uuid.uuid4().hex}")
         df.write.parquet(path)
+        remove_at_exit(self.spark, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def text_table(self, name: str, build: Callable[[], DataFrame], sep: str = ",") -> str:

@@ -5,11 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 import struct
+import subprocess
+import sys
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+import areapulse
 from areapulse.functions.geometry import wkb_to_wkt, wkb_to_wkt_value
 from areapulse.operators.dedup import latest_issue
 from areapulse.plans import flows, index, runs, series
@@ -260,3 +264,24 @@ def test_travel_requests_cover_top_destinations(spark, sf001):
     # top-five destination of the unrestricted list.
     assert expected <= pairs
     assert all(r.odpair == f"{r.origin}+{r.destination}" for r in requests)
+
+
+STEPS = """
+import sys
+from pyspark.sql import SparkSession
+from areapulse.sources.workspace import Workspace
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+own = Workspace(spark, sys.argv[1])
+assert own.step(spark.range(3)).count() == own.table("kept", lambda: spark.range(3)).count() == 3
+"""
+
+
+def test_steps_are_removed_when_the_application_ends():
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    home = os.path.dirname(os.path.dirname(os.path.abspath(areapulse.__file__)))
+    subprocess.run([sys.executable, "-c", STEPS, root], check=True, cwd=home, timeout=300)
+    for _ in range(100):  # the JVM ends a little after Python
+        if not os.listdir(os.path.join(root, "steps")):
+            break
+        time.sleep(0.2)
+    assert os.listdir(os.path.join(root, "steps")) == [] and os.listdir(os.path.join(root, "kept"))
