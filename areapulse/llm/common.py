@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from areapulse.sources.workspace import checkpoint_root
+from areapulse.sources.workspace import checkpoint_root, remove_at_exit
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -19,7 +19,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once under the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor reaches, so a lost executor costs only its own tasks.  The
-    shuffle files behind the table are dropped once it is written.
+    shuffle files behind the table are dropped once it is written, and the table when the application ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
@@ -29,6 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(CLEANUP, before)
+    remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -74,6 +75,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The hash of each two runs of words that follow one another, from the hashes of both."""
     out = left * MIX[0]
     out ^= out >> np.uint64(29)
     out += right

@@ -123,16 +123,18 @@ def shares(bits: np.ndarray, sharpness: float) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def fit_languages(docs: DataFrame, *, text: str = "text", label: str = "lang", sample: int = 240) -> LanguageModels | None:
+def fit_languages(docs: DataFrame, *, text: str = "text", label: str = "lang", sample: int = 240, length: int = 20_000) -> LanguageModels | None:
     """Models from at most `sample` documents of each language, those with the smallest hashes; None without any.
 
-    Every fourth one is held back for calibration.  Missing labels and texts are left out.
+    A longer text gives `length` characters from a place that its hash picks, so the models, and what is fetched for
+    them, stay bounded however long the texts are.  Every fourth one is held back for calibration.  Missing labels and texts are left out.
     """
     key = F.xxhash64(text, label)
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     first = known.select(F.col(label).alias("name"), key.alias("key")).distinct()
     first = first.withColumn("n", F.row_number().over(Window.partitionBy("name").orderBy("key"))).where(F.col("n") <= sample)
-    rows = known.select(F.col(label).alias("name"), F.col(text).alias("text"), key.alias("key"))
+    start = F.pmod(key, F.greatest(F.char_length(text) - length, F.lit(0)) + 1) + 1
+    rows = known.select(F.col(label).alias("name"), F.substr(text, start.cast("int"), F.lit(length)).alias("text"), key.alias("key"))
     rows = rows.join(F.broadcast(first.select("name", "key")), ["name", "key"]).dropDuplicates(["name", "key"])
     own: dict[str, list[np.ndarray]] = {}
     for r in sorted(rows.collect(), key=lambda r: (r.name, r.key)):

@@ -2,8 +2,8 @@
 
 Any repeat of `width` words holds a whole block of half that width that starts at a multiple of its length in the
 earlier text.  These reference blocks are indexed and probed with every rolling window of the same length.  Only around
-hits are whole passages compared, by 64-bit hashes; those that overlap make up the longest exact repeat, and all but its
-first place is removed.
+hits are whole passages compared, by hashes of 96 bits, of which no two different passages are likely to share one even
+among 10 ** 13.  Passages that overlap make up the longest exact repeat, and all but its first place is removed.
 
 Hashes travel packed: a record holds what one stretch of documents sends to one bucket of the hash range.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from areapulse.llm.common import covered, read_table, stored, window_hashes, word_hashes
+from areapulse.llm.common import _joined, covered, read_table, stored, window_hashes, word_hashes
 
 BUCKET_WORDS = 1 << 22
 MIN_BUCKETS = 32
@@ -98,11 +98,15 @@ def anchor_hits(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     return probes.groupBy("bucket").applyInArrow(match, "mark long, bucket int, keys binary")
 
 
-def _first_places(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which passages stand where their words come first; rows of one id and place count as one."""
-    order = np.lexsort((starts, ids, hashes))
-    h, i, s = hashes[order], ids[order], starts[order]
-    lead = np.maximum.accumulate(np.where(np.diff(h, prepend=~h[:1]) != 0, np.arange(len(h)), 0))
+def _first_places(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which passages stand where their words come first; rows of one id and place count as one.
+
+    Passages are the same if both their hashes and their checks are.
+    """
+    order = np.lexsort((starts, ids, checks, hashes))
+    h, c, i, s = hashes[order], checks[order], ids[order], starts[order]
+    fresh = (np.diff(h, prepend=h[:1]) != 0) | (np.diff(c, prepend=c[:1]) != 0)
+    lead = np.maximum.accumulate(np.where(fresh, np.arange(len(h)), 0))
     out = np.empty(len(h), bool)
     out[order] = (i == i[lead]) & (s == s[lead])
     return out
@@ -114,32 +118,35 @@ def repeated_starts(docs: DataFrame, hits: DataFrame, width: int, buckets: int)
     Each stretch of documents settles its own repeats first, so a passage found everywhere is sent once by each.
     """
     block = width // 2
-    columns = "bucket int, sizes binary, ids binary, marks binary, starts binary, hashes binary"
+    columns = "bucket int, sizes binary, ids binary, marks binary, starts binary, hashes binary, checks binary"
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[int, int, np.ndarray, np.ndarray]] = []
+        held: list[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
             sizes = [len(x[2]) for x in held]
             ids, marks = (np.array([x[k] for x in held], np.int64) for k in (0, 1))
-            starts, hashes = (np.concatenate([x[k] for x in held]) for k in (2, 3))
+            starts, hashes, checks = (np.concatenate([x[k] for x in held]) for k in (2, 3, 4))
             doc = np.repeat(np.arange(len(held)), sizes)
-            first = _first_places(hashes, ids[doc], starts)
+            first = _first_places(hashes, checks, ids[doc], starts)
             bucket = ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
-            yield _send(bucket[first], doc[first], {"starts": starts[first], "hashes": hashes[first]}, {"ids": ids, "marks": marks})
+            places = {"starts": starts, "hashes": hashes, "checks": checks}
+            yield _send(bucket[first], doc[first], {k: v[first] for k, v in places.items()}, {"ids": ids, "marks": marks})
             if not first.all():
                 done = _send((marks[doc] % buckets)[~first], doc[~first], {"starts": starts[~first]}, {"ids": ids, "marks": marks})
                 empty = pa.array([b""] * len(done), pa.binary())
-                yield pa.RecordBatch.from_arrays([*done.columns, empty], [*done.schema.names, "hashes"])
+                yield pa.RecordBatch.from_arrays([*done.columns, empty, empty], [*done.schema.names, "hashes", "checks"])
 
         for batch in batches:
             for doc, mark, text, own in zip(*(batch[c].to_pylist() for c in ("id", "mark", "text", "hits"))):
                 words = _hashes(text)
-                bucket, key = _anchor_keys(window_hashes(words, block), buckets)
+                grams = window_hashes(words, block)
+                bucket, key = _anchor_keys(grams, buckets)
                 known = np.concatenate([np.frombuffer(x["keys"], np.uint32).astype(np.int64) + (x["bucket"] << 31) for x in own])
                 at = np.flatnonzero(np.isin(key + (bucket << 31), known))
                 near = np.flatnonzero(covered(at, width - block + 1, len(key))[width - block :])
-                held.append((doc, mark, near.astype(np.int32), window_hashes(words, width)[near]))
+                check = _joined(grams[near], grams[near + width - block]) >> np.uint64(32)
+                held.append((doc, mark, near.astype(np.int32), window_hashes(words, width)[near], check.astype(np.uint32)))
                 if sum(len(x[2]) for x in held) > FLUSH_WORDS:
                     yield from flush()
                     held.clear()
@@ -153,7 +160,7 @@ def repeated_starts(docs: DataFrame, hits: DataFrame, width: int, buckets: int)
             ids, marks, sizes, starts = (_values(part[c], t) for c, t in (("ids", np.int64), ("marks", np.int64), ("sizes", np.int32), ("starts", np.int32)))
             doc = np.repeat(np.arange(len(ids)), sizes)
             if open_ and len(doc):
-                again = ~_first_places(_values(part["hashes"], np.uint64), ids[doc], starts)
+                again = ~_first_places(_values(part["hashes"], np.uint64), _values(part["checks"], np.uint32), ids[doc], starts)
                 doc, starts = doc[again], starts[again]
             found, n = np.unique(doc, return_counts=True)
             out.append(pa.table({"id": ids[found], "mark": marks[found], "starts": _binary(starts, n)}))

@@ -85,6 +85,12 @@ def test_repeated_passages_go_but_for_their_first_place(docs, rows, empty):
     assert substrings.without_repeats(empty, id=F.col("doc_id"), text=F.col("text")).count() == 0
 
 
+def test_passages_that_share_a_hash_are_told_apart():
+    hashes, checks = np.array([7, 7, 7, 7], np.uint64), np.array([1, 2, 1, 2], np.uint32)
+    first = substrings._first_places(hashes, checks, np.array([4, 5, 6, 5]), np.array([0, 9, 0, 3], np.int32))
+    assert first.tolist() == [True, False, False, True]
+
+
 def test_benchmark_windows(spark, docs, rows, empty):
     long = next(r[1] for r in rows if r[1] and len(WORD.findall(r[1])) == 120)
     items = [(1, " ".join(long.split()[20:50]).upper().replace("É", "é")), (2, "quiet; lamps"), (2, long), (None, "stone the of"), (3, None), (4, "?"), (5, "never seen words here")]
@@ -210,5 +216,8 @@ def test_language_models(spark, empty):
     context = language.characters("the fo")
     total = sum(2.0 ** -(models.cross_entropy(np.append(context, np.uint32(c))) * (len(context) + 1) - models.cross_entropy(context) * len(context)) for c in {*language.characters(" ".join(x[1] for x in rows)).tolist()})
     assert (total > 0.9).all() and (total < 1.0001).all()  # the rest is left for unseen characters
+    long = docs.where("doc_id < 90").withColumn("text", F.repeat(F.concat("text", F.lit(" "), F.col("doc_id").cast("string")), 50))
+    short = language.fit_languages(long, length=30)
+    assert max(map(len, (table for level in short.levels for table in level))) <= 2 * 90 * 30 and short.predict(english)[0] == "en"
     assert language.fit_languages(empty) is None
     assert docs.select(language.detect(F.col("text"), None, spark).alias("x")).where("x.lang != 'und'").count() == 0
