@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from areapulse.operators.dedup import deal_by_key
 from areapulse.sources.tables import SourceTables, file_stamps
 from areapulse.sources.workspace import code_fingerprint, digest, path_exists
 
@@ -53,15 +54,16 @@ class KeyedTable:
         Without ``resolve`` the update rows replace all current rows of their
         keys.  With ``resolve`` the current and update rows are stacked and
         ``resolve`` decides which rows each key keeps (for example the latest
-        issue).  ``mark`` ends the name of the version's folder.
+        issue); they come to it dealt by key, in partitions of bounded size.
+        ``mark`` ends the name of the version's folder.
         """
         version = self.current_version()
         if version is None:
-            merged = resolve(updates) if resolve else updates
+            merged = resolve(deal_by_key(updates, self.keys)) if resolve else updates
         else:
             current = self.read()
             if resolve:
-                merged = resolve(current.unionByName(updates))
+                merged = resolve(deal_by_key(current.unionByName(updates), self.keys))
             else:
                 touched = updates.select(*self.keys).distinct()
                 cond = [current[k].eqNullSafe(touched[k]) for k in self.keys]
