@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import ratio, strict_mean, to_number
 from areapulse.functions.text import remove_first
+from areapulse.operators.dedup import deal_by_key
 from areapulse.operators.joins import left_join
 from areapulse.operators.rank import percent_rank
 from areapulse.plans.study import Study
@@ -182,18 +183,19 @@ def quarantine_reasons(series: DataFrame) -> DataFrame:
 def latest_values(series: DataFrame) -> DataFrame:
     """One value per (series_id, year, period): revised ('R') figures replace earlier ones.
 
-    Distinct values of the counted rows are averaged, so exact repeats count once.
+    Distinct values of the counted rows are averaged, so exact repeats count once:
+    rows are grouped by value first, then by key, both in the place where the key's rows lie.
     """
-    t = series.select(
+    keys = ["series_id", "year", "period"]
+    t = deal_by_key(series.select(
         F.trim("series_id").alias("series_id"), "year", F.trim("period").alias("period"),
         to_number("value").alias("v"), F.trim("footnote_codes").alias("fc"),
-    ).where(F.col("v").isNotNull())
-    is_r = F.col("fc") == "R"
-    agg = t.groupBy("series_id", "year", "period").agg(
-        F.max(F.coalesce(is_r, F.lit(False))).alias("__has_r"),
-        F.max(F.coalesce(F.col("fc") == "P", F.lit(False))).alias("__has_p"),
-        F.expr("avg(DISTINCT CASE WHEN fc = 'R' THEN v END)").alias("__vr"),
-        F.expr("avg(DISTINCT v)").alias("__va"),
+    ), keys).where(F.col("v").isNotNull())
+    marked = lambda code: F.max(F.coalesce(F.col("fc") == code, F.lit(False)))
+    values = t.groupBy(*keys, "v").agg(marked("R").alias("__r"), marked("P").alias("__p"))
+    agg = values.groupBy(*keys).agg(
+        F.max("__r").alias("__has_r"), F.max("__p").alias("__has_p"),
+        F.avg(F.when(F.col("__r"), F.col("v"))).alias("__vr"), F.avg("v").alias("__va"),
     )
     return agg.select(
         "series_id", "year", "period",

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from areapulse.operators.dedup import deal_by_key, latest_issue
+from areapulse.plans.series import latest_values
 from areapulse.sources.keyed import KeyedTable
 
 
@@ -35,3 +36,11 @@ def test_merges_sort_rows_only_after_they_are_dealt(spark):
     assert [tuple(r) for r in table.read().orderBy("k").collect()] == [(k, "2") for k in range(7)]
     for text in seen:
         assert text.count("Exchange") == 1 and "Sort" not in text[text.index("Exchange"):]
+
+
+def test_current_values_take_one_shuffle_without_copies_of_the_rows(spark):
+    rows = [("a", 2020, "M01", v, code) for v, code in (("1", None), ("1", "P"), ("4", None), ("x", "R"))]
+    rows += [("a", 2020, "M02", v, code) for v, code in (("1", None), ("2", "R"), ("2", None), ("2", "R"), ("5", "R"))]
+    found = latest_values(spark.createDataFrame(rows, "series_id string, year int, period string, value string, footnote_codes string"))
+    assert plan(found).count("Exchange") == 1 and "Expand" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [("a", 2020, "M01", 2.5, "P"), ("a", 2020, "M02", 3.5, "R")]
