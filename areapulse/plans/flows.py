@@ -3,10 +3,10 @@
 Blocks are labelled with their area through the cleaned crosswalk, which is
 broadcast (after the workspace's size check) so the flow table, the largest input, is never
 shuffled for the labelling: both roles (work block, home block) are two
-broadcast hash joins inside one scan.  Sums then run as partial aggregations in
-every task, so the one downtown work block that receives a large share of all
-rows is reduced before any shuffle.  Sums are strict: a missing count makes
-the group's sum missing.
+broadcast hash joins inside one scan.  For area-pair sums the flows are first
+dealt by block pair, which bounds the pairs that a task adds up at a time and
+spreads the one downtown work block that receives a large share of all rows.
+Sums are strict: a missing count makes the group's sum missing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areapulse.functions.nulls import percent_of, ratio, strict_sum
-from areapulse.operators.dedup import latest_issue
+from areapulse.operators.dedup import deal_by_key, latest_issue
 from areapulse.operators.joins import broadcast_within, fits_broadcast, left_join
 from areapulse.operators.rank import percent_rank, top_k, top_n_per_group
 from areapulse.plans.study import Study
@@ -90,10 +90,13 @@ def presummed_pair_sums(flows: DataFrame, crosswalk: DataFrame, counts: list[str
 
 
 def area_pair_sums(flows: DataFrame, crosswalk: DataFrame, counts: list[str] | None = None) -> DataFrame:
-    """Strict flow sums per (home area, work area): broadcast labelling when the crosswalk is small, else pre-summed."""
+    """Strict flow sums per (home area, work area): broadcast labelling when the crosswalk is small, else pre-summed.
+
+    Flows are dealt into partitions of bounded size, in the second case as the join with the home blocks needs them.
+    """
     if fits_broadcast(crosswalk):
-        return summarize_flows(annotate_flows(flows, F.broadcast(crosswalk)), counts)
-    return presummed_pair_sums(flows, crosswalk, counts)
+        return summarize_flows(annotate_flows(deal_by_key(flows, FLOW_PAIR), F.broadcast(crosswalk)), counts)
+    return presummed_pair_sums(deal_by_key(flows, ["h_geocode"]), crosswalk, counts)
 
 
 def summarize_residence(annotated: DataFrame) -> DataFrame:

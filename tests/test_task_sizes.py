@@ -7,7 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from areapulse.operators.dedup import deal_by_key, latest_issue
+from areapulse.plans.flows import area_pair_sums
 from areapulse.plans.series import latest_values
+from areapulse.plans.study import Study
 from areapulse.sources.keyed import KeyedTable
 
 
@@ -44,3 +46,9 @@ def test_current_values_take_one_shuffle_without_copies_of_the_rows(spark):
     found = latest_values(spark.createDataFrame(rows, "series_id string, year int, period string, value string, footnote_codes string"))
     assert plan(found).count("Exchange") == 1 and "Expand" not in plan(found)
     assert sorted(map(tuple, found.collect())) == [("a", 2020, "M01", 2.5, "P"), ("a", 2020, "M02", 3.5, "R")]
+
+
+def test_flows_are_dealt_before_they_are_summed(spark, sf0001):
+    study = Study(spark, sf0001)
+    text = plan(area_pair_sums(study.read("block_flows"), study.crosswalk()))
+    assert "REPARTITION_BY_NUM" in text[text.rindex("HashAggregate"):]
