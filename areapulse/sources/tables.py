@@ -106,7 +106,8 @@ def read_delimited(
     does an empty one.  Cells in quotes keep separators, doubled quotes and,
     with ``multi_line``, line breaks.  ``trim_cells`` removes the blanks that pad
     published tab files.  A file that is gzipped or may hold line breaks is one
-    split, so its rows are spread over the cluster after the read.
+    split, so its rows are spread over the cluster after the read, unless there
+    are files enough of like length to do so by themselves.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", multi_line)
     text = reader.csv(path)
@@ -114,7 +115,10 @@ def read_delimited(
     _require_columns(path, text.columns, schema)
     cell = (lambda name: F.trim(text[name])) if trim_cells else (lambda name: text[name])
     rows = text.select(*(F.nullif(cell(f.name), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields))
-    return rows.repartition(spark.sparkContext.defaultParallelism) if multi_line or path.endswith(".gz") else rows
+    tasks = spark.sparkContext.defaultParallelism
+    lengths = [int(stamp.split("/")[-2]) for stamp in file_stamps(spark, path)]
+    spread = max(lengths, default=1) * tasks <= 2 * sum(lengths)
+    return rows if spread or not (multi_line or path.endswith(".gz")) else rows.repartition(tasks)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", compression: str = "none", mode: str = "overwrite") -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from areapulse.plans.flows import area_pair_sums
 from areapulse.plans.series import latest_values
 from areapulse.plans.study import Study
 from areapulse.sources.keyed import KeyedTable
+from areapulse.sources.schemas import BLOCK_RESIDENCE
+from areapulse.sources.tables import read_source_file, write_delimited
 
 
 def plan(df) -> str:
@@ -52,3 +55,14 @@ def test_flows_are_dealt_before_they_are_summed(spark, sf0001):
     study = Study(spark, sf0001)
     text = plan(area_pair_sums(study.read("block_flows"), study.crosswalk()))
     assert "REPARTITION_BY_NUM" in text[text.rindex("HashAggregate"):]
+
+
+def test_many_zipped_files_are_not_dealt_out_again(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/block_residence.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for files, dealt in ((1, True), (2 * spark.sparkContext.defaultParallelism, False)):
+        path = os.path.join(folder, f"{files}.csv.gz")
+        write_delimited(table.repartition(files), path, compression="gzip")
+        found = read_source_file(spark, path, BLOCK_RESIDENCE, multi_line=False)
+        assert ("RoundRobinPartitioning" in plan(found)) == dealt
+        assert found.count() == table.count()
