@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +141,16 @@ def test_collocations_match_plain_counts(docs, rows, empty, bits, percent):
     found = collocations.strongest_collocations(docs, first=50, at_least=8, bits=bits, contained_percent=percent)
     assert sorted(map(tuple, found.collect())) == strongest([(r[2], r[1]) for r in rows], 8, 50, percent)
     assert collocations.strongest_collocations(empty).count() == 0
+
+
+@pytest.mark.parametrize("most", [9, 1 << 30])
+def test_phrases_are_counted_from_one_row_for_each_place(most):
+    """Each place gives one row at most, not one for each frequent phrase there; counts hold across batches of any length."""
+    numbers = np.random.default_rng(5).choice([0, 1, 2, 3, most], 3000, p=[0.1, 0.5, 0.2, 0.1, 0.1])
+    layout = collocations.Layout(most)
+    made = pa.Table.from_batches(collocations._windows(numbers, layout))
+    assert made.num_rows <= len(numbers) and sum(made["n"].to_pylist()) == np.count_nonzero((numbers[1:] > 0) & (numbers[:-1] > 0))
+    plain = Counter(tuple(x) for k in range(2, 6) for x in np.lib.stride_tricks.sliding_window_view(numbers, k).tolist() if min(x) > 0)
+    for length in (1, 7, 5000):
+        found = [(tuple(x), n) for rows, times in collocations._beginnings(made.to_batches(length), layout, 4) for x, n in zip(rows.tolist(), times)]
+        assert sorted(found) == sorted((x, n) for x, n in plain.items() if n >= 4)
